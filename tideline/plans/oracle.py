@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}

@@ -24,7 +24,7 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 def _stream_path(path: str) -> str:
     """A file-stream source needs a folder or a glob; a single file becomes a glob."""
-    if os.path.isfile(path) or (path.endswith(".parquet") and not os.path.isdir(path)):
+    if os.path.isfile(path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
