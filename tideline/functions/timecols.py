@@ -1,8 +1,11 @@
 """Time column expressions.
 
-All of them give the same result whatever the session time zone: epoch values
-are turned into TIMESTAMP_NTZ wall clocks with ``timestampadd`` from the epoch,
-and zone changes go through ``convert_timezone`` on those wall clocks.
+All of them give the same result whatever the session time zone.  Epoch
+values become TIMESTAMP_NTZ wall clocks with ``timestampadd`` from the epoch,
+zone changes go through ``convert_timezone`` on wall clocks, and labels are
+built from casts and field extraction.  ``date_format`` and ``timestampdiff``
+on TIMESTAMP_NTZ are avoided: they consult the session zone, and a wall clock
+inside its daylight-saving gap comes out an hour off.
 """
 
 from pyspark.sql import Column
@@ -42,20 +45,34 @@ def instant_millis(ts) -> Column:
     return F.unix_millis(_c(ts))
 
 
+def ntz_micros(ts) -> Column:
+    """A UTC wall-clock TIMESTAMP_NTZ to epoch microseconds."""
+    t = _c(ts)
+    days = F.unix_date(t.cast("date")).cast("bigint")
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60
+    return (days * F.lit(86_400_000_000) + seconds.cast("bigint") * F.lit(1_000_000)
+            + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint"))
+
+
 def ntz_millis(ts) -> Column:
     """A UTC wall-clock TIMESTAMP_NTZ to epoch milliseconds, truncated."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _c(ts))
-    return F.floor(micros / F.lit(1000)).cast("bigint")
+    return F.floor(ntz_micros(ts) / F.lit(1000)).cast("bigint")
+
+
+def ntz_date_text(ts, sep: str = "-") -> Column:
+    """The date of a wall clock as yyyy-MM-dd (or with another separator)."""
+    text = _c(ts).cast("date").cast("string")
+    return text if sep == "-" else F.replace(text, F.lit("-"), F.lit(sep))
 
 
 def hour_dt(ms) -> Column:
     """UTC date of epoch milliseconds as yyyy-MM-dd."""
-    return F.date_format(millis_to_ntz(ms), "yyyy-MM-dd")
+    return ntz_date_text(millis_to_ntz(ms))
 
 
 def hour_hr(ms) -> Column:
     """UTC hour of epoch milliseconds as two digits."""
-    return F.date_format(millis_to_ntz(ms), "HH")
+    return F.lpad(F.hour(millis_to_ntz(ms)).cast("string"), 2, "0")
 
 
 def hour_start_millis(ms) -> Column:
@@ -66,14 +83,14 @@ def hour_start_millis(ms) -> Column:
 
 def partition_hour_start_millis(dt, hr) -> Column:
     """Start of the hour named by dt (yyyy-MM-dd) and hr (HH), epoch milliseconds."""
-    wall = F.to_timestamp_ntz(F.concat(_c(dt), F.lit(" "), _c(hr), F.lit(":00:00")))
-    return ntz_millis(wall)
+    days = F.unix_date(F.to_date(_c(dt))).cast("bigint")
+    return days * F.lit(86_400_000) + _c(hr).cast("bigint") * F.lit(3_600_000)
 
 
-def local_day(ts, zone: str = "Asia/Shanghai", pattern: str = "yyyyMMdd") -> Column:
-    """Calendar day of a TIMESTAMP instant in a time zone."""
-    return F.date_format(
-        F.convert_timezone(F.lit("UTC"), F.lit(zone), instant_to_utc_ntz(ts)), pattern)
+def local_day(ts, zone: str = "Asia/Shanghai", sep: str = "") -> Column:
+    """Calendar day of a TIMESTAMP instant in a time zone, as yyyyMMdd by default."""
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant_to_utc_ntz(ts))
+    return ntz_date_text(wall, sep)
 
 
 def minute_floor_millis(ms) -> Column:

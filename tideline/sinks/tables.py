@@ -8,7 +8,7 @@ first and then point the catalog at it in one metadata step.
 
 from __future__ import annotations
 
-import math
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +72,30 @@ def append(df: DataFrame, name: str) -> None:
     df.select(*cols).write.insertInto(name)
 
 
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
-    """Replace only the partitions the rows touch (all of an unpartitioned table)."""
-    cols = df.sparkSession.table(name).columns
-    (df.select(*cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+    """Replace only the partitions the rows touch (all of an unpartitioned table).
+
+    ``insertInto`` takes the overwrite mode from the session, not from writer
+    options, so the session setting is switched to dynamic for the write.
+    """
+    spark = df.sparkSession
+    cols = spark.table(name).columns
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        df.select(*cols).write.insertInto(name, overwrite=True)
 
 
 def location_of(spark: SparkSession, name: str) -> str:
