@@ -8,7 +8,7 @@ be told apart.  Field names are matched case-sensitively.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .timecols import millis_in_range
@@ -49,6 +49,11 @@ def is_object(text, variant) -> Column:
     return _c(variant).isNotNull() & starts_as_object(text)
 
 
+def is_object_variant(v) -> Column:
+    """True when a VARIANT holds a JSON object (cheap: reads only its type)."""
+    return F.coalesce(F.try_variant_get(_c(v), "$", "map<string,variant>").isNotNull(), F.lit(False))
+
+
 def field(variant, name: str) -> Column:
     """A field as VARIANT; SQL NULL when missing, a variant null when JSON null."""
     return F.variant_get(_c(variant), path(name), "variant")
@@ -101,41 +106,90 @@ def integer_or_digits(v) -> Column:
     return F.when(is_integer(v), as_long(v)).when(is_string(v), digits_to_long(as_string(v)))
 
 
-def inspect_event(value, time_field: str = "eventTime") -> Column:
-    """Inspect an event message; returns a struct of the parsed fields and reason.
+def with_parsed(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_text`` (UTF-8 text or null), ``_v`` (parsed VARIANT or null) and
+    ``_is_object`` (true for UTF-8 JSON object text), computed once per row.
 
-    Fields: uid, eventid, eventTime (from ``time_field``), uuid and reason, the
-    first failing check in the order of ``REASONS`` (null for a valid event).
-    A uid given as a number becomes its decimal text.
+    A one-element explode ends the projection, so a later filter on these
+    columns is not pushed below it and does not repeat the parse.
+    """
+    text = text_of(F.col(value))
+    staged = df.withColumn("_p_text", text).withColumn("_p_v", parse(F.col("_p_text")))
+    parsed = F.struct(F.col("_p_text").alias("_text"), F.col("_p_v").alias("_v"),
+                      F.coalesce(is_object(F.col("_p_text"), F.col("_p_v")), F.lit(False)).alias("_is_object"))
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    return (staged.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
+            .select(*keep, "_parsed._text", "_parsed._v", "_parsed._is_object"))
+
+
+def inspect_events(df: DataFrame, time_field: str | dict[str, str] = "eventTime",
+                   value: str = "value", out: str = "_event", keep_variant: bool = False) -> DataFrame:
+    """Add struct column ``out`` with an event message's parsed fields and reason.
+
+    Fields: uid, eventid, eventTime, uuid and reason, the first failing check
+    in the order of ``REASONS`` (null for a valid event).  A uid given as a
+    number becomes its decimal text.  ``time_field`` names the field holding
+    event time, or maps each topic to its own field name.
+
+    The message is parsed once and each field read once: every step is its
+    own projection, so Spark evaluates the parse a single time per row rather
+    than once per use.  With ``keep_variant`` the struct also holds ``v``, the
+    parsed message, for callers that read more fields.
     """
-    value = _c(value)
-    text = value.cast("string")
-    utf8 = F.is_valid_utf8(text)
-    v = F.when(utf8, parse(text))
-    uid = field(v, "uid")
-    eventid = field(v, "eventid")
-    etime = field(v, time_field)
-    uuid = field(v, "uuid")
-    etime_value = integer_or_digits(etime)
-    uid_ok = is_string(uid) | is_number(uid)
-    eventid_ok = is_string(eventid)
-    etime_ok = etime_value.isNotNull() & millis_in_range(etime_value)
-    uuid_ok = is_absent(uuid) | is_string(uuid)
-    reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(~utf8, F.lit("not_utf8"))
+    text = F.col(value).cast("string")
+    staged = df.withColumn("_m_utf8", F.is_valid_utf8(text))
+    staged = staged.withColumn("_m_v", F.when(F.col("_m_utf8"), parse(text)))
+    v = F.col("_m_v")
+    if isinstance(time_field, dict):
+        etime = None
+        for topic, name in time_field.items():
+            pick = field(v, name)
+            etime = (F.when(F.col("topic") == topic, pick) if etime is None
+                     else etime.when(F.col("topic") == topic, pick))
+    else:
+        etime = field(v, time_field)
+    staged = staged.select("*", field(v, "uid").alias("_m_uid"), field(v, "eventid").alias("_m_eid"),
+                           etime.alias("_m_et"), field(v, "uuid").alias("_m_uuid"),
+                           starts_as_object(text).alias("_m_obj"))
+    staged = staged.select("*", *[json_type(F.col(c)).alias(c + "_t") for c in ("_m_uid", "_m_eid", "_m_et", "_m_uuid")])
+    staged = staged.withColumn("_m_etv", _typed_integer_or_digits(F.col("_m_et"), F.col("_m_et_t")))
+
+    def absent(c):
+        return F.col(c).isNull() | (F.col(c + "_t") == F.lit("VOID"))
+
+    uid_t, eid_t, uuid_t = F.col("_m_uid_t"), F.col("_m_eid_t"), F.col("_m_uuid_t")
+    uid_ok = (uid_t == "STRING") | uid_t.isin(*_NUMBER_TYPES) | uid_t.startswith("DECIMAL")
+    etv = F.col("_m_etv")
+    etime_ok = etv.isNotNull() & millis_in_range(etv)
+    uuid_ok = absent("_m_uuid") | (uuid_t == "STRING")
+    reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
+              .when(~F.col("_m_utf8"), F.lit("not_utf8"))
               .when(v.isNull(), F.lit("not_json"))
-              .when(~starts_as_object(text), F.lit("not_object"))
-              .when(is_absent(uid), F.lit("missing_uid"))
-              .when(is_absent(eventid), F.lit("missing_eventid"))
-              .when(is_absent(etime), F.lit("missing_eventTime"))
-              .when(~(uid_ok & eventid_ok & etime_ok & uuid_ok), F.lit("bad_type")))
-    return F.struct(
-        as_string(uid).alias("uid"),
-        etime_value.alias("eventTime"),
-        as_string(eventid).alias("eventid"),
-        F.when(is_string(uuid), as_string(uuid)).alias("uuid"),
+              .when(~F.col("_m_obj"), F.lit("not_object"))
+              .when(absent("_m_uid"), F.lit("missing_uid"))
+              .when(absent("_m_eid"), F.lit("missing_eventid"))
+              .when(absent("_m_et"), F.lit("missing_eventTime"))
+              .when(~(uid_ok & (eid_t == "STRING") & etime_ok & uuid_ok), F.lit("bad_type")))
+    fields = [
+        as_string(F.col("_m_uid")).alias("uid"),
+        etv.alias("eventTime"),
+        as_string(F.col("_m_eid")).alias("eventid"),
+        F.when(uuid_t == "STRING", as_string(F.col("_m_uuid"))).alias("uuid"),
         reason.alias("reason"),
-    )
+    ]
+    if keep_variant:
+        fields.append(v.alias("v"))
+    result = F.struct(*fields)
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    # A one-element explode ends the chain: a later filter on the result
+    # cannot be pushed below it, which would repeat the parse in the filter.
+    return staged.select(*keep, F.explode(F.array(result)).alias(out))
+
+
+def _typed_integer_or_digits(v, t) -> Column:
+    """Value of a JSON integer, or of a string of digits, given its type name."""
+    is_int = (t == F.lit("BIGINT")) | t.isin("INT", "SMALLINT", "TINYINT") | (t.startswith("DECIMAL") & t.endswith(",0)"))
+    return F.when(is_int, as_long(v)).when(t == F.lit("STRING"), digits_to_long(as_string(v)))
 
 
 def object_map(value) -> Column:

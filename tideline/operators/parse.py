@@ -19,9 +19,10 @@ from ..sources.topics import distinct_records, of_topic
 _INSPECTED = "_event"
 
 
-def inspect(records: DataFrame, time_field: str = "eventTime") -> DataFrame:
+def inspect(records: DataFrame, time_field: str | dict[str, str] = "eventTime",
+            keep_variant: bool = False) -> DataFrame:
     """Records with a struct column ``_event`` holding parsed fields and reason."""
-    return records.withColumn(_INSPECTED, M.inspect_event(F.col("value"), time_field))
+    return M.inspect_events(records, time_field, "value", _INSPECTED, keep_variant)
 
 
 def _event_columns(prefix: list[str] | None = None) -> list[Column]:
@@ -79,18 +80,9 @@ def quarantine(records: DataFrame, time_field: str = "eventTime") -> DataFrame:
 
 
 def multi_topic_events(records: DataFrame, time_fields: dict[str, str]) -> DataFrame:
-    """Event rows of several topics, each reading event time from its own field.
-
-    Every topic's field is parsed in the same pass; the topic column picks
-    which one counts for a row.
-    """
+    """Event rows of several topics, each reading event time from its own field."""
     recs = distinct_records(records.filter(F.col("topic").isin(*time_fields)))
-    per_topic = {t: M.inspect_event(F.col("value"), f) for t, f in time_fields.items()}
-    choice = None
-    for t, expr in per_topic.items():
-        choice = (F.when(F.col("topic") == t, expr) if choice is None
-                  else choice.when(F.col("topic") == t, expr))
-    inspected = recs.withColumn(_INSPECTED, choice)
+    inspected = inspect(recs, time_fields)
     valid = inspected.filter(F.col(_INSPECTED)["reason"].isNull())
     return valid.select(*_event_columns(["topic"]))
 
@@ -106,10 +98,7 @@ def topic_view_rows(records: DataFrame, topic: str = "track-events-v0",
     """
     columns = columns or {f.name: f.name for f in TOPIC_VIEW.fields}
     recs = distinct_records(of_topic(records, topic))
-    text = M.text_of(F.col("value"))
-    v = M.parse(text)
-    parsed = recs.select(text.alias("_text"), v.alias("_v"))
-    objects = parsed.filter(M.is_object(F.col("_text"), F.col("_v")))
+    objects = M.with_parsed(recs).filter("_is_object")
     out = []
     for f in TOPIC_VIEW.fields:
         fv = M.field(F.col("_v"), columns.get(f.name, f.name))
@@ -123,8 +112,7 @@ def topic_view_rows(records: DataFrame, topic: str = "track-events-v0",
 def rejected_view_records(records: DataFrame, topic: str = "track-events-v0") -> DataFrame:
     """Records of the topic that the view rejects (not UTF-8 JSON objects)."""
     recs = distinct_records(of_topic(records, topic))
-    text = M.text_of(F.col("value"))
-    return recs.filter(~F.coalesce(M.is_object(text, M.parse(text)), F.lit(False)))
+    return M.with_parsed(recs).filter(~F.col("_is_object")).drop("_text", "_v", "_is_object")
 
 
 def count_rows(df: DataFrame) -> DataFrame:

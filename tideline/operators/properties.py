@@ -56,10 +56,9 @@ def flatten_properties(records: DataFrame, topic: str = "track-events") -> DataF
     """One row per valid event whose message carries a ``properties`` object,
     with one typed column per known property; unknown properties are ignored."""
     recs = distinct_records(of_topic(records, topic))
-    inspected = inspect(recs).filter(F.col(_INSPECTED)["reason"].isNull())
-    v = M.parse(F.col("value").cast("string"))
-    props = M.field(v, "properties")
-    with_props = inspected.withColumn("_p", props).filter(M.json_type(F.col("_p")).startswith("OBJECT"))
+    inspected = inspect(recs, keep_variant=True).filter(F.col(_INSPECTED)["reason"].isNull())
+    props = M.field(F.col(_INSPECTED)["v"], "properties")
+    with_props = inspected.withColumn("_p", props).filter(M.is_object_variant(F.col("_p")))
     cols = [_typed(F.variant_get(F.col("_p"), M.path(name), "variant"), kind).alias(out)
             for out, name, kind in PROPERTY_COLUMNS]
     return with_props.select("topic", "partition", "offset",
