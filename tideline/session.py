@@ -57,3 +57,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (for example a partition's _SUCCESS)."""
     fs, jpath = hadoop_fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def touch_all(spark: SparkSession, paths: list[str], threads: int = 16) -> None:
+    """Create many marker files; the metadata calls run concurrently."""
+    if not paths:
+        return
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(threads, len(paths))) as pool:
+        list(pool.map(lambda p: touch(spark, p), paths))

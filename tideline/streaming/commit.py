@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.timecols import partition_hour_start_millis
 from ..schemas import WAREHOUSE_ROW
-from ..session import touch
+from ..session import touch_all
 from ..sinks.tables import add_partitions, create_or_load
 
 MINUTE_MILLIS = 60_000
@@ -49,14 +49,23 @@ class HourlyCommitter:
         return self.spark.read.parquet(self.state_path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Land a batch's rows and record the hours it touched."""
-        tagged = rows.withColumn("batch", F.lit(int(batch_id)))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS).orc(self.location))
-        touched = (rows.groupBy("dt", "hr").agg(F.max("eventTime").alias("max_event_time"))
-                   .withColumn("batch", F.lit(int(batch_id))))
-        (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.state_path))
+        """Land a batch's rows and record the hours it touched.
+
+        The batch is cached for its two uses (rows and touched hours) and the
+        rows are rebalanced by hour, so each hour gets few files while a busy
+        hour is still split over several tasks.
+        """
+        cached = rows.persist()
+        try:
+            tagged = cached.withColumn("batch", F.lit(int(batch_id))).hint("rebalance", "dt", "hr")
+            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*PARTITION_COLUMNS).orc(self.location))
+            touched = (cached.groupBy("dt", "hr").agg(F.max("eventTime").alias("max_event_time"))
+                       .withColumn("batch", F.lit(int(batch_id))))
+            (touched.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(self.state_path))
+        finally:
+            cached.unpersist()
 
     def watermark(self) -> int | None:
         from ..session import path_exists
@@ -88,8 +97,7 @@ class HourlyCommitter:
         to_add = [{"dt": d, "hr": h, "batch": b} for d, h, b in batches
                   if (d, h) in visible_hours and (d, h, b) not in registered]
         add_partitions(self.spark, self.table, to_add, self.location)
-        for d, h in sorted(new_hours):
-            touch(self.spark, f"{self.location}/dt={d}/hr={h}/_SUCCESS")
+        touch_all(self.spark, [f"{self.location}/dt={d}/hr={h}/_SUCCESS" for d, h in sorted(new_hours)])
         if to_add:
             self.spark.catalog.refreshTable(self.table)
         return [{"dt": d, "hr": h} for d, h in sorted(new_hours)]
