@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_OPTIONS = {
+_COMMON = {
     "sep": " ",
     "quote": '"',
     "escape": '"',
@@ -20,22 +20,25 @@ _OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
 }
+# An empty string is written quoted so it reads back as empty, not null.  On
+# read, an unquoted empty field comes back as the parser's null marker; the
+# marker is a NUL character so that no quoted field can equal it.
+_WRITE = {**_COMMON, "emptyValue": '""'}
+_READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def export_delimited(df: DataFrame, path: str) -> None:
     """Write rows as space-separated text, replacing earlier output at ``path``."""
     writer = df.write.mode("overwrite")
-    for k, v in _OPTIONS.items():
-        if k != "multiLine":
-            writer = writer.option(k, v)
+    for k, v in _WRITE.items():
+        writer = writer.option(k, v)
     writer.csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an export back with the schema it was written from."""
     reader = spark.read.schema(schema)
-    for k, v in _OPTIONS.items():
+    for k, v in _READ.items():
         reader = reader.option(k, v)
     return reader.csv(path)
