@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.joins import bounded_broadcast
+
 
 class SchemaMismatch(ValueError):
     """An existing table's columns differ from the expected schema."""
@@ -157,7 +159,7 @@ def compact_partitions(spark: SparkSession, name: str, partition_by: list[str],
                         F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_nfiles"))
     table = spark.table(name)
     data_cols = [c for c in table.columns if c not in partition_by]
-    spread = (table.join(F.broadcast(plan), partition_by)
+    spread = (table.join(bounded_broadcast(plan), partition_by)
               .withColumn("_f", F.pmod(F.xxhash64(*data_cols), F.col("_nfiles")))
               .repartition(*partition_by, "_f"))
     root = new_root or location_of(spark, name).rstrip("/") + f"_compacted/c-{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..schemas import CONSUMER_OFFSET, TOPIC_RECORD
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -122,7 +123,7 @@ def read_from_positions(records: DataFrame, positions: DataFrame, topic: str,
     The positions table holds one row per topic partition and is broadcast.
     """
     recs = distinct_records(of_topic(records, topic))
-    pos = F.broadcast(positions)
+    pos = bounded_broadcast(positions)
     if missing == "latest":
         joined = recs.join(pos, ["topic", "partition"], "inner")
         kept = joined.filter(F.col("offset") >= F.col("start"))
@@ -139,15 +140,16 @@ def consumer_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
 
     Offsets may have gaps, so pending counts records rather than subtracting.
     Only record keys are read; the per-group positions (one row per group and
-    partition) are broadcast against them and the counts are combined map-side.
+    partition, size checked) are broadcast against them and the counts are
+    combined map-side.
     """
     keys = records.select(*RECORD_KEY).dropDuplicates()
     commits = offsets.select("group_id", "topic", "partition", F.col("offset").alias("committed"))
     ends = keys.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    pending = (keys.join(F.broadcast(commits), ["topic", "partition"])
+    pending = (keys.join(bounded_broadcast(commits), ["topic", "partition"])
                .filter(F.col("offset") >= F.col("committed"))
                .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
-    return (commits.join(F.broadcast(ends), ["topic", "partition"], "left")
+    return (commits.join(ends, ["topic", "partition"], "left")
             .join(pending, ["group_id", "topic", "partition"], "left")
             .select("group_id", "topic", "partition", "committed", "next_offset",
                     F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending")))
