@@ -129,6 +129,12 @@ SELECT strftime(ts, '%Y-%m-%d') AS dt, strftime(ts, '%H') AS hr, count(*) AS "ro
        count(DISTINCT uuid) AS events
 FROM events GROUP BY 1, 2"""
 
+# Rows and distinct event ids per user and UTC hour.
+USER_HOUR_COUNTS_SQL = _EVENTS + """
+SELECT uid, strftime(ts, '%Y-%m-%d') AS dt, strftime(ts, '%H') AS hr, count(*) AS "rows",
+       count(DISTINCT uuid) AS events
+FROM events GROUP BY 1, 2, 3"""
+
 # Rows per hour, and rows arriving after the arrival watermark passed the hour start plus one hour.
 LATE_ROWS_SQL = _EVENTS + """,
 marked AS (

@@ -129,6 +129,11 @@ def hourly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hourly_row_counts(P.topic_events(records(spark, data_dir), EVENT_TOPIC))
 
 
+def events_per_user_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity per user and UTC hour of the landed event topic."""
+    return H.user_hour_counts(P.topic_events(records(spark, data_dir), EVENT_TOPIC))
+
+
 def late_rows_after_publish(spark: SparkSession, data_dir: str, delay_millis: int = H.HOUR_MILLIS) -> DataFrame:
     ev = P.topic_events(records(spark, data_dir), EVENT_TOPIC, keep=["timestamp", "partition", "offset"])
     return H.late_rows_after_publish(ev, delay_millis)
