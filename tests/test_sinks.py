@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tideline.operators import cells as C
 from tideline.operators import encode as E

@@ -7,7 +7,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.operators import parse as P
 from tideline.schemas import TOPIC_RECORD
 from tideline.session import unique_name
 from tideline.sources import topics as S

@@ -74,11 +74,6 @@ def is_string(v) -> Column:
     return json_type(v) == F.lit("STRING")
 
 
-def is_number(v) -> Column:
-    t = json_type(v)
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-
-
 def is_integer(v) -> Column:
     """A JSON integer that fits in BIGINT."""
     t = json_type(v)

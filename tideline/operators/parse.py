@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions import messages as M
 from ..functions.timecols import millis_to_ntz
-from ..schemas import EVENT_COLUMNS, TOPIC_VIEW
+from ..schemas import TOPIC_VIEW
 from ..sources.topics import distinct_records, of_topic
 
 _INSPECTED = "_event"
@@ -131,5 +131,3 @@ def project_by_position(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{src}`").cast(dst.dataType).alias(dst.name)
                        for src, dst in zip(df.columns, target.fields)])
 
-
-EVENT_SELECT = EVENT_COLUMNS

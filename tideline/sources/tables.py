@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _stream_path(path: str) -> str:
+def stream_path(path: str) -> str:
+    """A file-stream source needs a folder or a glob; a single file becomes a glob."""
     if os.path.isfile(path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -38,4 +39,4 @@ def stream_table(spark: SparkSession, location: str, schema: T.StructType, fmt:
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_stream_path(location))
+    return reader.load(stream_path(location))

@@ -11,25 +11,18 @@ same record twice as identical rows; ``distinct_records`` keeps one.
 
 from __future__ import annotations
 
-import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
+from .tables import stream_path
 from ..schemas import CONSUMER_OFFSET, TOPIC_RECORD
 
 RECORD_KEY = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def _stream_path(path: str) -> str:
-    """A file-stream source needs a folder or a glob; a single file becomes a glob."""
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
-
-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records, as a batch."""
     return spark.read.schema(TOPIC_RECORD).parquet(path)
@@ -40,7 +33,7 @@ def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(stream_path(path))
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
@@ -161,7 +154,3 @@ def next_positions(consumed: DataFrame, group: str) -> DataFrame:
             .agg((F.max("offset") + 1).alias("offset"))
             .select(F.lit(group).alias("group_id"), "topic", "partition", "offset",
                     F.current_timestamp().alias("committed_at")))
-
-
-def arrival_rank_cols() -> list[Column]:
-    return [F.col(c) for c in ARRIVAL_ORDER]

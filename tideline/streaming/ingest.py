@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.parse import fail_on_invalid, inspect, _event_columns, _INSPECTED
-from ..operators.required import split_required, enforce_required
+from ..operators.required import enforce_required
 from ..schemas import EVENT_ROW
 from ..sinks.tables import create_or_load
 from ..sources.topics import distinct_records_stream, of_topic, stream_records
@@ -65,7 +65,3 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "orc",
     if partition_by:
         w = w.partitionBy(*partition_by)
     run_available(w, checkpoint, path=path)
-
-
-def split_stream_required(df: DataFrame, target: T.StructType) -> tuple[DataFrame, DataFrame]:
-    return split_required(df, target)
