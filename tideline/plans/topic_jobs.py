@@ -122,6 +122,8 @@ def replayed_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event once: copies whose id was kept within the previous 24 hours
+    of arrival are dropped (see ``operators.dedupe.drop_replays``)."""
     return D.dedupe_replays(records(spark, data_dir), EVENT_TOPIC)
 
 
