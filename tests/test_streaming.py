@@ -104,3 +104,34 @@ def test_hours_publish_after_delay_and_keep_late_rows(spark):
     assert spark.table(c.table).count() == 4
     c.commit_batch(_rows(spark, [(4, h05 + 5)]), 2)
     assert spark.table(c.table).count() == 4
+
+
+def test_generated_stream_runs_until_stopped(spark):
+    from tideline.streaming.generator import numbered_events
+    from tideline.streaming.runner import pacing_stream
+    from tideline.operators.generate import gen_events
+    run = tempfile.mkdtemp(prefix="gen-")
+
+    def emit(events, batch_id):
+        events.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{run}/events")
+
+    q = numbered_events(spark, pacing_stream(spark, 50), f"{run}/progress", 9, 100, 1710115200000, emit,
+                        f"{run}/ck", trigger="1 second")
+    try:
+        import time
+        deadline = time.time() + 60
+        def batches_done():
+            if not os.path.isdir(f"{run}/progress"):
+                return 0
+            return len([d for d in os.listdir(f"{run}/progress") if d.startswith("batch=")])
+
+        while time.time() < deadline and batches_done() < 3:
+            time.sleep(1)
+    finally:
+        q.stop()
+    got = spark.read.parquet(f"{run}/events").select("seq", "uid", "eventid", "eventTime", "uuid")
+    k = got.count()
+    assert k >= 150 and sorted(r["seq"] for r in got.collect()) == list(range(k))
+    want = gen_events(spark, k, seed=9, max_uid=100, clock_millis=1710115200000)
+    assert sorted(tuple(r)[1:] for r in got.orderBy("seq").collect()) == sorted(tuple(r) for r in want.collect())

@@ -207,13 +207,22 @@ def event_table_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, name)
 
 
+LOADED_EVENT_ROW = T.StructType(EVENT_ROW.fields + [T.StructField("load", T.LongType())])
+
+
 def event_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new topic events into the event table without adding known events."""
+    """Merge new topic events into the event table without adding known events.
+
+    The merge only adds rows, so the table is partitioned by load: the added
+    rows form one new partition, registered in a single catalog step.
+    """
     run = new_run(spark, "event_table_upsert")
-    name = _copy_event_table(spark, data_dir, run)
-    merged = D.upsert_events(scan_table(spark, name), records(spark, data_dir), EVENT_TOPIC)
-    TB.replace_atomically(merged, name, "orc", base=f"{run}/versions")
-    return scan_table(spark, name)
+    name = TB.create_or_load(spark, unique_name("events"), LOADED_EVENT_ROW, "orc", ["load"], f"{run}/events")
+    TB.append_as_partition(event_table(spark, data_dir), name, "load", 0)
+    existing = scan_table(spark, name).select(*EVENT_COLUMNS)
+    new = P.topic_events(records(spark, data_dir), EVENT_TOPIC, keep=["timestamp", "partition", "offset"])
+    TB.append_as_partition(D.new_events_to_add(existing, new), name, "load", 1)
+    return scan_table(spark, name).select(*EVENT_COLUMNS)
 
 
 def partition_commit(spark: SparkSession, data_dir: str, delay_millis: int = MINUTE_MILLIS) -> DataFrame:

@@ -118,6 +118,23 @@ def replace_atomically(df: DataFrame, name: str, fmt: str = "orc", base: str | N
     return target
 
 
+def append_as_partition(df: DataFrame, name: str, column: str, value, fmt: str = "orc") -> str:
+    """Append rows atomically as one new partition ``column=value``.
+
+    The rows are written to their own folder under the table's location,
+    then registered in one catalog step; readers see all of them or none.
+    The cost is that of the new rows only, whatever the table's size.
+    """
+    spark = df.sparkSession
+    root = location_of(spark, name).rstrip("/")
+    folder = f"{root}/{column}={value}"
+    data_cols = [c for c in spark.table(name).columns if c != column]
+    df.select(*data_cols).write.format(fmt).save(folder)
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{column}`={value!r}) LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return folder
+
+
 def _spec(values: dict) -> str:
     return ", ".join(f"`{k}`='{v}'" for k, v in values.items())
 

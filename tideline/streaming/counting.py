@@ -9,7 +9,8 @@ from .runner import run_available
 
 
 def running_record_count(spark: SparkSession, source: str, result_path: str, checkpoint: str,
-                         topic: str = "track-events", max_files_per_trigger: int | None = None) -> None:
+                         topic: str = "track-events", max_files_per_trigger: int | None = None,
+                         trigger: str | None = None):
     """Keep ``n``, the number of distinct records of a topic seen so far.
 
     The count is a complete-mode aggregate kept in the checkpoint's state
@@ -23,4 +24,5 @@ def running_record_count(spark: SparkSession, source: str, result_path: str, che
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
-    run_available(counted.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return run_available(counted.writeStream.outputMode("complete").foreachBatch(publish), checkpoint,
+                         trigger=trigger)

@@ -36,13 +36,15 @@ def event_stream(spark: SparkSession, source: str, topic: str = "track-events",
 def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                   quarantine_table: str | None = None, strict: bool = False,
                   topic: str = "track-events", max_files_per_trigger: int | None = None,
-                  location: str | None = None, quarantine_location: str | None = None) -> None:
+                  location: str | None = None, quarantine_location: str | None = None,
+                  trigger: str | None = None) -> None:
     """Land a JSON event topic in an ORC event table.
 
     The table is created if missing, reused if it has the event schema, and
     the job fails without writing if it has another.  Invalid records go to
     ``quarantine_table`` (topic, partition, offset, value, reason); in strict
-    mode the first invalid record fails the job instead.
+    mode the first invalid record fails the job instead.  ``trigger`` keeps
+    the streams running (see ``run_available``).
     """
     create_or_load(spark, table, EVENT_ROW, "orc", location=location)
     inspected = event_stream(spark, source, topic, max_files_per_trigger)
@@ -50,18 +52,19 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
         inspected = fail_on_invalid(inspected)
     events = inspected.filter(F.col(_INSPECTED)["reason"].isNull()).select(*_event_columns())
     events = enforce_required(events, EVENT_ROW, strict=True)
-    run_available(events.writeStream.format("orc"), f"{checkpoint}/events", table=table)
+    run_available(events.writeStream.format("orc"), f"{checkpoint}/events", table=table, trigger=trigger)
     if quarantine_table and not strict:
         create_or_load(spark, quarantine_table, QUARANTINE_ROW, "orc", location=quarantine_location)
         bad = inspected.filter(F.col(_INSPECTED)["reason"].isNotNull()).select(
             "topic", "partition", "offset", "value", F.col(_INSPECTED)["reason"].alias("reason"))
-        run_available(bad.writeStream.format("orc"), f"{checkpoint}/quarantine", table=quarantine_table)
+        run_available(bad.writeStream.format("orc"), f"{checkpoint}/quarantine", table=quarantine_table,
+                      trigger=trigger)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "orc",
-                  partition_by: list[str] | None = None) -> None:
+                  partition_by: list[str] | None = None, trigger: str | None = None):
     """Append a stream to a path table through the file sink."""
     w = df.writeStream.format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    run_available(w, checkpoint, path=path)
+    return run_available(w, checkpoint, path=path, trigger=trigger)

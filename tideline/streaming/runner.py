@@ -6,18 +6,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, table: str | None = None,
-                  path: str | None = None) -> StreamingQuery:
-    """Process every available record in as many micro-batches as the source
-    allows, commit, then stop.  Re-running with the same checkpoint resumes
-    where the last run stopped and adds nothing twice."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                  path: str | None = None, trigger: str | None = None) -> StreamingQuery:
+    """Run a checkpointed stream.
+
+    Without ``trigger``: process every available record in as many
+    micro-batches as the source allows, commit, then stop.  Re-running with
+    the same checkpoint resumes where the last run stopped and adds nothing
+    twice.  With ``trigger`` (a processing-time interval such as
+    "30 seconds"): start the stream and return it; it runs until stopped.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
     if table is not None:
         q = w.toTable(table)
     elif path is not None:
         q = w.start(path)
     else:
         q = w.start()
+    if trigger is not None:
+        return q
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def pacing_stream(spark, rows_per_batch: int = 1_000_000):
+    """An unbounded stream of numbered rows, as many per micro-batch as asked,
+    with no time-based rate limit (for load generators)."""
+    return (spark.readStream.format("rate-micro-batch")
+            .option("rowsPerBatch", int(rows_per_batch)).load())
