@@ -124,3 +124,13 @@ def test_messages_and_documents_are_exact(spark):
     df = spark.createDataFrame([("User-1", 1609459200001, "Search Product", None, dt.datetime(2021, 1, 1))], EVENT_ROW)
     assert E.events_to_json(df).first()[0] == '{"eventTime":1609459200001,"eventid":"Search Product","uid":"User-1"}'
     assert E.rows_to_documents(df).first()[0] == '{"uid":"User-1","eventTime":1609459200001,"eventid":"Search Product"}'
+
+
+def test_archive_read_back_with_carriage_returns(spark):
+    out = tempfile.mkdtemp(prefix="archive-") + "/a"
+    ts = dt.datetime(2024, 1, 2, tzinfo=UTC)
+    rows = [(0, 0, ts, b'{"a":1,\r\n"b":2}'), (0, 1, ts, b"cr\ronly"), (0, 2, ts, b"x")]
+    lines = TX.archive_lines(_records(spark, rows))
+    TX.write_archive(lines, out)
+    got = sorted(bytes(r["line"]) for r in TX.lines_with_files(spark, out, lines).collect())
+    assert got == sorted(v for _, _, _, v in rows)
