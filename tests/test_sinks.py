@@ -50,11 +50,11 @@ def test_archive_caps_files_and_keeps_long_lines_whole(spark):
 def test_archive_read_back_keeps_values_with_line_breaks(spark):
     out = tempfile.mkdtemp(prefix="archive-") + "/a"
     ts = dt.datetime(2024, 1, 2, tzinfo=UTC)
-    rows = [(0, 0, ts, b'{\n "a": 1\n}'), (0, 1, ts, b"plain"), (0, 2, ts, b"plain")]
+    rows = [(0, 0, ts, b'{\n "a": 1\n}'), (0, 1, ts, b"plain"), (0, 2, ts, b"plain"), (0, 3, ts, b'{\n "a": 1\n}')]
     lines = TX.archive_lines(_records(spark, rows))
     TX.write_archive(lines, out)
     got = sorted(bytes(r["line"]) for r in TX.lines_with_files(spark, out, lines).collect())
-    assert got == [b"plain", b"plain", b'{\n "a": 1\n}']
+    assert got == [b"plain", b"plain", b'{\n "a": 1\n}', b'{\n "a": 1\n}']
 
 
 def test_bulk_documents_take_one_line(spark):

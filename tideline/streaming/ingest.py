@@ -16,7 +16,7 @@ from ..operators.required import enforce_required
 from ..schemas import EVENT_ROW
 from ..sinks.tables import create_or_load
 from ..sources.topics import distinct_records_stream, of_topic, stream_records
-from .runner import run_available
+from .runner import await_all, run_available, start_available
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 QUARANTINE_ROW = T.StructType([
@@ -37,7 +37,7 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
                   quarantine_table: str | None = None, strict: bool = False,
                   topic: str = "track-events", max_files_per_trigger: int | None = None,
                   location: str | None = None, quarantine_location: str | None = None,
-                  trigger: str | None = None) -> None:
+                  trigger: str | None = None):
     """Land a JSON event topic in an ORC event table.
 
     The table is created if missing, reused if it has the event schema, and
@@ -52,13 +52,18 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
         inspected = fail_on_invalid(inspected)
     events = inspected.filter(F.col(_INSPECTED)["reason"].isNull()).select(*_event_columns())
     events = enforce_required(events, EVENT_ROW, strict=True)
-    run_available(events.writeStream.format("orc"), f"{checkpoint}/events", table=table, trigger=trigger)
+    streams = [(events, f"{checkpoint}/events", table)]
     if quarantine_table and not strict:
         create_or_load(spark, quarantine_table, QUARANTINE_ROW, "orc", location=quarantine_location)
         bad = inspected.filter(F.col(_INSPECTED)["reason"].isNotNull()).select(
             "topic", "partition", "offset", "value", F.col(_INSPECTED)["reason"].alias("reason"))
-        run_available(bad.writeStream.format("orc"), f"{checkpoint}/quarantine", table=quarantine_table,
-                      trigger=trigger)
+        streams.append((bad, f"{checkpoint}/quarantine", quarantine_table))
+    if trigger is not None:
+        return [run_available(df.writeStream.format("orc"), ck, table=name, trigger=trigger)
+                for df, ck, name in streams]
+    # Both streams drain side by side; each keeps its own checkpoint.
+    await_all([start_available(df.writeStream.format("orc"), ck, table=name) for df, ck, name in streams])
+    return None
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "orc",

@@ -31,6 +31,24 @@ def run_available(writer: DataStreamWriter, checkpoint: str, table: str | None =
     return q
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for drained streams started side by side; raise the first failure."""
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def start_available(writer: DataStreamWriter, checkpoint: str, table: str | None = None,
+                    path: str | None = None) -> StreamingQuery:
+    """Start a stream that drains what is available, without waiting for it."""
+    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if table is not None:
+        return w.toTable(table)
+    return w.start(path) if path is not None else w.start()
+
+
 def pacing_stream(spark, rows_per_batch: int = 1_000_000):
     """An unbounded stream of numbered rows, as many per micro-batch as asked,
     with no time-based rate limit (for load generators)."""
