@@ -15,6 +15,7 @@ from ..schemas import EVENT_COLUMNS, EVENT_ROW, ID_DATA_ROW, PEOPLE_ROW, WAREHOU
 from ..session import unique_name
 from ..sinks import tables as TB
 from ..sinks.export import export_delimited, read_delimited
+from ..sources import topics as S
 from ..sources.tables import scan, scan_table, stream_table
 from ..streaming.commit import HourlyCommitter, MINUTE_MILLIS
 from ..streaming.ingest import append_stream, ingest_events
@@ -234,10 +235,9 @@ def partition_commit(spark: SparkSession, data_dir: str, delay_millis: int = MIN
     run = new_run(spark, "partition_commit")
     committer = HourlyCommitter(spark, unique_name("events_hourly"), f"{run}/table", f"{run}/commit_state",
                                 delay_millis)
-    from ..streaming.ingest import event_stream
-    from ..operators.parse import _event_columns, _INSPECTED
-    inspected = event_stream(spark, table_path(data_dir, "topic_records"), EVENT_TOPIC)
-    events = inspected.filter(F.col(_INSPECTED)["reason"].isNull()).select(*_event_columns())
+    stream = S.distinct_records_stream(S.of_topic(S.stream_records(spark, table_path(data_dir, "topic_records")),
+                                                  EVENT_TOPIC))
+    events = P.parse_events(stream)
     rows = H.warehouse_rows(events)
     run_available(rows.writeStream.foreachBatch(committer.commit_batch), f"{run}/checkpoint")
     committer.publish_due(flush=True)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ..functions.timecols import partition_hour_start_millis
 from ..schemas import WAREHOUSE_ROW
-from ..session import touch_all
+from ..session import path_exists, touch_all
 from ..sinks.tables import add_partitions, create_or_load
 
 MINUTE_MILLIS = 60_000
@@ -68,7 +68,6 @@ class HourlyCommitter:
             cached.unpersist()
 
     def watermark(self) -> int | None:
-        from ..session import path_exists
         if not path_exists(self.spark, self.state_path):
             return None
         return self._state().agg(F.max("max_event_time")).first()[0]
@@ -79,7 +78,6 @@ class HourlyCommitter:
         Returns the hours published by this call.  Batch partitions of hours
         published earlier are registered too, so late rows become visible.
         """
-        from ..session import path_exists
         if not path_exists(self.spark, self.state_path):
             return []
         state = self._state().select("dt", "hr", "batch", "max_event_time")
