@@ -149,7 +149,8 @@ def build_hourly_table(spark: SparkSession, events: DataFrame, run: str, base: s
     """Create an ORC table partitioned by dt and hr and insert warehouse rows."""
     name = TB.create_or_load(spark, unique_name(base), WAREHOUSE_ROW, "orc", ["dt", "hr"], f"{run}/{base}")
     rows = H.warehouse_rows(events)
-    TB.append(rows.repartition("dt", "hr"), name)
+    with TB.parallel_writes(spark):
+        TB.append(TB.by_partition(rows, "dt", "hr"), name)
     return name
 
 
@@ -173,14 +174,16 @@ def hourly_table_compaction(spark: SparkSession, data_dir: str, target_bytes: in
     name = TB.create_or_load(spark, unique_name("warehouse"), WAREHOUSE_ROW, "orc", ["dt", "hr"], f"{run}/warehouse")
     rows = H.warehouse_rows(events)
     TB.append(rows, name)
-    TB.compact_partitions(spark, name, ["dt", "hr"], target_bytes, "orc")
+    with TB.parallel_writes(spark):
+        TB.compact_partitions(spark, name, ["dt", "hr"], target_bytes, "orc")
     return scan_table(spark, name)
 
 
 def _event_hour_table(spark: SparkSession, events: DataFrame, run: str) -> str:
     schema = T.StructType(EVENT_ROW.fields + [T.StructField("dt", T.StringType()), T.StructField("hr", T.StringType())])
     name = TB.create_or_load(spark, unique_name("events_by_hour"), schema, "orc", ["dt", "hr"], f"{run}/events_by_hour")
-    TB.append(H.with_hour(events).repartition("dt", "hr"), name)
+    with TB.parallel_writes(spark):
+        TB.append(TB.by_partition(H.with_hour(events), "dt", "hr"), name)
     return name
 
 

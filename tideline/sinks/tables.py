@@ -88,6 +88,27 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def by_partition(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows by partition columns before a partitioned write.
+
+    The ``rebalance`` hint sends each partition value to one task, so a
+    partition gets one file, while adaptive execution still splits a hot
+    value over several tasks.  Use it inside ``parallel_writes``.
+    """
+    return df.hint("rebalance", *columns)
+
+
+@contextlib.contextmanager
+def parallel_writes(spark: SparkSession):
+    """Keep the shuffle's task count for a partitioned write.
+
+    Adaptive execution would otherwise merge small shuffle outputs into very
+    few tasks, and one task would open every partition's file in turn.
+    """
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace only the partitions the rows touch (all of an unpartitioned table).
 

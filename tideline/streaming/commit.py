@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ..functions.timecols import partition_hour_start_millis
 from ..schemas import WAREHOUSE_ROW
 from ..session import path_exists, touch_all
-from ..sinks.tables import add_partitions, create_or_load
+from ..sinks.tables import add_partitions, by_partition, create_or_load, parallel_writes
 
 MINUTE_MILLIS = 60_000
 HOURLY_LOAD_ROW = T.StructType(WAREHOUSE_ROW.fields + [T.StructField("batch", T.LongType())])
@@ -57,9 +57,10 @@ class HourlyCommitter:
         """
         cached = rows.persist()
         try:
-            tagged = cached.withColumn("batch", F.lit(int(batch_id))).hint("rebalance", "dt", "hr")
-            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*PARTITION_COLUMNS).orc(self.location))
+            tagged = by_partition(cached.withColumn("batch", F.lit(int(batch_id))), "dt", "hr")
+            with parallel_writes(self.spark):
+                (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*PARTITION_COLUMNS).orc(self.location))
             touched = (cached.groupBy("dt", "hr").agg(F.max("eventTime").alias("max_event_time"))
                        .withColumn("batch", F.lit(int(batch_id))))
             (touched.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
