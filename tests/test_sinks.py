@@ -134,3 +134,12 @@ def test_archive_read_back_with_carriage_returns(spark):
     TX.write_archive(lines, out)
     got = sorted(bytes(r["line"]) for r in TX.lines_with_files(spark, out, lines).collect())
     assert got == sorted(v for _, _, _, v in rows)
+
+
+def test_export_leaves_foreign_folders_alone(spark):
+    foreign = tempfile.mkdtemp(prefix="foreign-")
+    open(os.path.join(foreign, "keep.txt"), "w").write("not ours")
+    df = spark.createDataFrame([(1,)], "v int")
+    with pytest.raises(FileExistsError):
+        export_delimited(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))

@@ -11,7 +11,7 @@ from tideline.schemas import TOPIC_RECORD
 from tideline.session import unique_name
 from tideline.sources import topics as S
 from tideline.streaming.commit import HourlyCommitter
-from tideline.streaming.counting import running_record_count
+from tideline.streaming.counting import latest_count, running_record_count
 from tideline.streaming.fanout import archive_sink, cell_sink, fan_out, search_sink
 from tideline.streaming.ingest import ingest_events
 
@@ -78,10 +78,10 @@ def test_running_count_counts_each_record_once(spark):
     landing = f"{run}/landing"
     _land(spark, landing, "slice=1", [(0, i, _msg(i)) for i in range(4)] + [(0, 1, _msg(1)), (0, 7, None)])
     running_record_count(spark, landing, f"{run}/n", f"{run}/ck")
-    assert spark.read.parquet(f"{run}/n").first()["n"] == 5
+    assert latest_count(spark, f"{run}/n").first()["n"] == 5
     _land(spark, landing, "slice=2", [(0, 3, _msg(3)), (1, 0, b"junk")])
     running_record_count(spark, landing, f"{run}/n", f"{run}/ck")
-    assert spark.read.parquet(f"{run}/n").first()["n"] == 6
+    assert latest_count(spark, f"{run}/n").first()["n"] == 6
 
 
 def _rows(spark, items):

@@ -14,7 +14,7 @@ from ..operators.encode import upserted_index
 from ..operators.properties import flatten_properties
 from ..schemas import WAREHOUSE_ROW
 from ..sources import topics as S
-from ..streaming.counting import running_record_count
+from ..streaming.counting import latest_count, running_record_count
 from ..streaming.runner import run_available
 from .common import new_run, table_path
 
@@ -157,4 +157,4 @@ def streaming_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, "streaming_count_rows")
     running_record_count(spark, table_path(data_dir, "topic_records"), f"{run}/count", f"{run}/checkpoint",
                          EVENT_TOPIC)
-    return spark.read.parquet(f"{run}/count").select(F.col("n").cast("bigint").alias("n"))
+    return latest_count(spark, f"{run}/count")

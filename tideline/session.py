@@ -35,6 +35,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+_MADE_HERE: set[str] = set()
+
+
+def claim_output(path: str) -> None:
+    """Record that this process wrote ``path``, so it may replace it later."""
+    _MADE_HERE.add(path.rstrip("/"))
+
+
+def may_replace(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is absent or was written by this process."""
+    return path.rstrip("/") in _MADE_HERE or not path_exists(spark, path)
+
+
 def unique_name(base: str) -> str:
     """A catalog table name no other run uses."""
     return f"{base}_{uuid.uuid4().hex[:10]}"

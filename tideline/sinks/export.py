@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import claim_output, may_replace
+
 _COMMON = {
     "sep": " ",
     "quote": '"',
@@ -29,11 +31,19 @@ _READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"
 
 
 def export_delimited(df: DataFrame, path: str) -> None:
-    """Write rows as space-separated text, replacing earlier output at ``path``."""
+    """Write rows as space-separated text, replacing earlier output at ``path``.
+
+    Only output this process wrote is replaced; a folder that already held
+    something else is left alone and the export fails.
+    """
+    spark = df.sparkSession
+    if not may_replace(spark, path):
+        raise FileExistsError(f"{path} holds files this process did not write; choose a new path")
     writer = df.write.mode("overwrite")
     for k, v in _WRITE.items():
         writer = writer.option(k, v)
     writer.csv(path)
+    claim_output(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
