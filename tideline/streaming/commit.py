@@ -111,6 +111,8 @@ class HourlyCommitter:
 
     def commit_batch(self, rows: DataFrame, batch_id: int) -> None:
         """foreachBatch callback: land the rows, then publish what is due."""
+        if rows.isEmpty():
+            return
         self.write_batch(rows, batch_id)
         self.publish_due()
         self.spark.catalog.refreshTable(self.table)
