@@ -113,6 +113,15 @@ SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS n
 FROM topic_records GROUP BY topic, "partition"
 """
 
+# Records and value bytes per topic partition and UTC arrival hour.
+ARRIVAL_VOLUME_SQL = """
+SELECT topic, "partition", strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS dt,
+       strftime(timezone('UTC', "timestamp"), '%H') AS hr, count(*) AS records,
+       sum(coalesce(octet_length(value), 0)) AS bytes
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+GROUP BY 1, 2, 3, 4
+"""
+
 # Committed position, partition end and unread records per group partition.
 CONSUMER_LAG_SQL = """
 WITH keys AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records)

@@ -75,6 +75,11 @@ def capture_end_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.end_offsets(records(spark, data_dir))
 
 
+def arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes per topic partition and arrival hour, for ingestion monitoring."""
+    return S.arrival_volume(records(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.consumer_lag(offsets(spark, data_dir), records(spark, data_dir))
 

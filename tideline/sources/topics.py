@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
+from ..functions.timecols import instant_to_utc_ntz, ntz_date_text
 from .tables import stream_path
 from ..schemas import CONSUMER_OFFSET, TOPIC_RECORD
 
@@ -92,6 +93,21 @@ def end_offsets(records: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("records")))
 
 
+def arrival_volume(records: DataFrame) -> DataFrame:
+    """Records and value bytes per topic partition and UTC hour of arrival.
+
+    Shows how evenly a topic's partitions fill over time; identical landed
+    copies count once, and null values count as records of 0 bytes.
+    """
+    recs = distinct_records(records)
+    wall = instant_to_utc_ntz(F.col("timestamp"))
+    return (recs.select("topic", "partition", ntz_date_text(wall).alias("dt"),
+                        F.lpad(F.hour(wall).cast("string"), 2, "0").alias("hr"),
+                        F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes"))
+            .groupBy("topic", "partition", "dt", "hr")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("_bytes").cast("bigint").alias("bytes")))
+
+
 def read_offsets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CONSUMER_OFFSET).parquet(path)
 
