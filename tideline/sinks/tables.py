@@ -174,7 +174,11 @@ def add_partitions(spark: SparkSession, name: str, specs: list[dict], location_r
 
 
 def partition_sizes(spark: SparkSession, name: str, partition_by: list[str]) -> DataFrame:
-    """Bytes and files of each partition, from the scan's file metadata."""
+    """Bytes and files of each partition, from the scan's file metadata.
+
+    Only the hidden file-metadata columns are selected, so no column data is
+    decoded; columnar readers take row counts from file footers.
+    """
     files = (spark.table(name)
              .select(*partition_by, F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_size").alias("size"))
