@@ -78,6 +78,8 @@ class HourlyCommitter:
 
         Returns the hours published by this call.  Batch partitions of hours
         published earlier are registered too, so late rows become visible.
+        The comparison with the catalog runs as Spark joins; only partitions
+        still to register reach the Spark driver.
         """
         if not path_exists(self.spark, self.state_path):
             return []
@@ -87,27 +89,30 @@ class HourlyCommitter:
             wm = state.agg(F.max("max_event_time")).first()[0]
             start = partition_hour_start_millis("dt", "hr")
             hours = hours.filter(start + F.lit(self.delay) < F.lit(wm))
-        registered = set(self.published_partitions())
-        published_hours = {(d, h) for d, h, _ in registered}
-        due_hours = {(r["dt"], r["hr"]) for r in hours.collect()}
-        new_hours = due_hours - published_hours
-        visible_hours = due_hours | published_hours
-        batches = [(r["dt"], r["hr"], int(r["batch"])) for r in state.select("dt", "hr", "batch").collect()]
-        to_add = [{"dt": d, "hr": h, "batch": b} for d, h, b in batches
-                  if (d, h) in visible_hours and (d, h, b) not in registered]
-        add_partitions(self.spark, self.table, to_add, self.location)
+        registered = self.registered()
+        published = registered.select("dt", "hr").distinct()
+        new_hours = [(r["dt"], r["hr"]) for r in hours.join(published, ["dt", "hr"], "left_anti").collect()]
+        visible = hours.unionByName(published).distinct()
+        to_add = (state.select("dt", "hr", "batch").distinct()
+                  .join(visible, ["dt", "hr"], "left_semi")
+                  .join(registered, ["dt", "hr", "batch"], "left_anti").collect())
+        add_partitions(self.spark, self.table,
+                       [{"dt": r["dt"], "hr": r["hr"], "batch": int(r["batch"])} for r in to_add], self.location)
         touch_all(self.spark, [f"{self.location}/dt={d}/hr={h}/_SUCCESS" for d, h in sorted(new_hours)])
         if to_add:
             self.spark.catalog.refreshTable(self.table)
         return [{"dt": d, "hr": h} for d, h in sorted(new_hours)]
 
+    def registered(self) -> DataFrame:
+        """Partitions registered in the catalog, as (dt, hr, batch) rows."""
+        spec = F.col("partition")
+        return self.spark.sql(f"SHOW PARTITIONS {self.table}").select(
+            F.regexp_extract(spec, r"dt=([^/]*)", 1).alias("dt"),
+            F.regexp_extract(spec, r"hr=([^/]*)", 1).alias("hr"),
+            F.regexp_extract(spec, r"batch=([^/]*)", 1).cast("long").alias("batch"))
+
     def published_partitions(self) -> list[tuple[str, str, int]]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
-        out = []
-        for r in rows:
-            parts = dict(p.split("=", 1) for p in r[0].split("/"))
-            out.append((parts["dt"], parts["hr"], int(parts["batch"])))
-        return out
+        return [(r["dt"], r["hr"], int(r["batch"])) for r in self.registered().collect()]
 
     def commit_batch(self, rows: DataFrame, batch_id: int) -> None:
         """foreachBatch callback: land the rows, then publish what is due."""
