@@ -260,7 +260,7 @@ def hourly_warehouse_load(spark: SparkSession, data_dir: str, delay_millis: int
     spark.createDataFrame([(int(n),)], "n long").write.parquet(f"{run}/row_count")
     source = spark.sql("SELECT uid, eventid, uuid, ts FROM track_events_v0 WHERE ts IS NOT NULL")
     committer = HourlyCommitter(spark, unique_name("warehouse"), f"{run}/table", f"{run}/commit_state",
-                                delay_millis)
+                                delay_millis, in_stream=False)
     committer.commit_batch(H.warehouse_rows(source, time_column="ts"), 0)
     committer.publish_due(flush=True)
     table = scan_table(spark, committer.table)

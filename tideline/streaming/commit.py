@@ -36,8 +36,13 @@ class HourlyCommitter:
     into an ORC table partitioned by dt, hr and load batch, and publishes due hours."""
 
     def __init__(self, spark: SparkSession, table: str, location: str, state_path: str,
-                 delay_millis: int = MINUTE_MILLIS):
+                 delay_millis: int = MINUTE_MILLIS, in_stream: bool = True):
+        """``in_stream``: batches come from a streaming query.  Adaptive
+        execution does not run on micro-batches, so rows are hashed by hour
+        (a hot hour is bounded by the micro-batch size); bounded loads use
+        the ``rebalance`` hint, which adaptive execution splits when skewed."""
         self.spark = spark
+        self.in_stream = in_stream
         self.table = table
         self.location = location.rstrip("/")
         self.state_path = state_path
@@ -57,7 +62,8 @@ class HourlyCommitter:
         """
         cached = rows.persist()
         try:
-            tagged = by_partition(cached.withColumn("batch", F.lit(int(batch_id))), "dt", "hr")
+            tagged = cached.withColumn("batch", F.lit(int(batch_id)))
+            tagged = tagged.repartition("dt", "hr") if self.in_stream else by_partition(tagged, "dt", "hr")
             with parallel_writes(self.spark):
                 (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(*PARTITION_COLUMNS).orc(self.location))
@@ -115,9 +121,17 @@ class HourlyCommitter:
         return [(r["dt"], r["hr"], int(r["batch"])) for r in self.registered().collect()]
 
     def commit_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """foreachBatch callback: land the rows, then publish what is due."""
-        if rows.isEmpty():
-            return
-        self.write_batch(rows, batch_id)
+        """foreachBatch callback: land the rows, then publish what is due.
+
+        The batch is cached before anything looks at it, so the stream's
+        upstream work runs once however many times the batch is read.
+        """
+        cached = rows.persist()
+        try:
+            if cached.isEmpty():
+                return
+            self.write_batch(cached, batch_id)
+        finally:
+            cached.unpersist()
         self.publish_due()
         self.spark.catalog.refreshTable(self.table)
