@@ -83,8 +83,12 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = H.with_hour(stream_table(spark, table_path(data_dir, "event_table"), EVENT_TABLE_READ))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            TB.overwrite_partitions(batch, name)
+        cached = batch.persist()
+        try:
+            if not cached.isEmpty():
+                TB.overwrite_partitions(cached.repartition("dt", "hr"), name)
+        finally:
+            cached.unpersist()
 
     run_available(rows.writeStream.foreachBatch(replace), f"{run}/checkpoint")
     return scan_table(spark, name).select(*EVENT_COLUMNS)
