@@ -264,6 +264,13 @@ SELECT strftime(timezone('Asia/Shanghai', "timestamp"), '%Y%m%d') AS day, count(
        sum(octet_length(value) + 1) AS bytes
 FROM recs WHERE value IS NOT NULL GROUP BY 1"""
 
+# One row per top-level field of JSON object messages, values as text.
+JSON_FIELDS_SQL = _OBJECTS + """
+SELECT topic, "partition", "offset", e.key AS field,
+       CASE WHEN json_type(e.value) = 'VARCHAR' THEN e.value ->> '$' WHEN json_type(e.value) = 'NULL' THEN NULL
+            ELSE e.value::VARCHAR END AS value
+FROM objects, json_each(objects.j) AS e"""
+
 # Final cells when the row key is the arrival minute alone.
 TIME_KEYED_CELLS_SQL = _OBJECTS + """,
 fields AS (
