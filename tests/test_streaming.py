@@ -135,3 +135,28 @@ def test_generated_stream_runs_until_stopped(spark):
     assert k >= 150 and sorted(r["seq"] for r in got.collect()) == list(range(k))
     want = gen_events(spark, k, seed=9, max_uid=100, clock_millis=1710115200000)
     assert sorted(tuple(r)[1:] for r in got.orderBy("seq").collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_generated_stream_continues_after_restart(spark):
+    from tideline.operators.generate import gen_events
+    from tideline.streaming.generator import numbered_events
+    run = tempfile.mkdtemp(prefix="gen-restart-")
+    pacing_dir = f"{run}/pacing"
+    # Made-up pacing rows: only their count matters.
+    spark.range(70).write.parquet(f"{pacing_dir}/slice=1")
+
+    def emit(events, batch_id):
+        events.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{run}/events")
+
+    def run_once():
+        pacing = spark.readStream.schema("id long").parquet(pacing_dir)
+        numbered_events(spark, pacing, f"{run}/progress", 5, 50, 1710115200000, emit, f"{run}/ck")
+
+    run_once()
+    spark.range(45).write.parquet(f"{pacing_dir}/slice=2")
+    run_once()
+    got = spark.read.parquet(f"{run}/events").select("seq", "uid", "eventid", "eventTime", "uuid").collect()
+    assert sorted(r["seq"] for r in got) == list(range(115))
+    want = gen_events(spark, 115, seed=5, max_uid=50, clock_millis=1710115200000).collect()
+    assert sorted(tuple(r)[1:] for r in got) == sorted(tuple(r) for r in want)
