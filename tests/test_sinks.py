@@ -143,3 +143,13 @@ def test_export_leaves_foreign_folders_alone(spark):
     with pytest.raises(FileExistsError):
         export_delimited(df, foreign)
     assert os.path.exists(os.path.join(foreign, "keep.txt"))
+
+
+def test_create_or_load_twice_doubles_rows(spark):
+    loc = tempfile.mkdtemp(prefix="table-") + "/t"
+    name = unique_name("events")
+    df = spark.createDataFrame([("u", 1, "e", None, dt.datetime(2024, 3, 1)),
+                                ("u", 1, "e", None, dt.datetime(2024, 3, 1))], EVENT_ROW)
+    for _ in range(2):
+        TB.append(df, TB.create_or_load(spark, name, EVENT_ROW, "orc", location=loc))
+    assert spark.table(name).count() == 4

@@ -160,3 +160,14 @@ def test_generated_stream_continues_after_restart(spark):
     assert sorted(r["seq"] for r in got) == list(range(115))
     want = gen_events(spark, 115, seed=5, max_uid=50, clock_millis=1710115200000).collect()
     assert sorted(tuple(r)[1:] for r in got) == sorted(tuple(r) for r in want)
+
+
+def test_strict_ingestion_fails_without_committing(spark):
+    run = tempfile.mkdtemp(prefix="strict-")
+    landing = f"{run}/landing"
+    _land(spark, landing, "slice=1", [(0, 0, _msg(0)), (0, 1, b"{bad")])
+    table = unique_name("events")
+    with pytest.raises(Exception):
+        ingest_events(spark, landing, table, f"{run}/ck", strict=True, location=f"{run}/t")
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 0
