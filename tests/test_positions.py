@@ -49,3 +49,11 @@ def test_end_offsets_count_distinct_records(spark):
     ends = {r["partition"]: (r["first_offset"], r["next_offset"], r["records"])
             for r in S.end_offsets(_records(spark)).collect()}
     assert ends == {0: (0, 5, 5), 1: (0, 6, 3), 2: (0, 2, 2)}
+
+
+def test_stream_and_batch_reads_agree(spark, sf0001):
+    from collections import Counter
+    from tideline.plans import topic_jobs as top
+    streamed = Counter(tuple(r) for r in top.topic_read_earliest(spark, sf0001).collect())
+    batch = S.read_earliest(S.read_records(spark, f"{sf0001}/topic_records.parquet"))
+    assert streamed == Counter(tuple(r) for r in batch.collect())
