@@ -18,7 +18,7 @@ WHOLE_TEXT = re.compile("[\x1c-\x1f]|<\\|")
 #: Words of printable ASCII and Latin-1 letters. No normalization other than lower case changes them.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 #: Words, and parts of words, kept between texts; later ones are encoded for each block of texts.
-KEPT = 1_000_000
+KEPT = 300_000
 #: Characters of text handled at a time, which bounds the word lists in memory.
 BLOCK_CHARS = 2_000_000
 
