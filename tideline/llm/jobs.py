@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.graph_search import nearest_vectors
 from tideline.llm.language_id import identify_languages, learn_languages
 from tideline.llm.length_buckets import pack_by_length
 from tideline.llm.license_scan import scan_licenses
+from tideline.llm.page_text import extract_pages
 from tideline.llm.sequence_files import index_sequences, with_corpus_positions, write_sequences
 from tideline.llm.source_mix import mix_sources
 from tideline.llm.token_counts import count_tokens
+from tideline.llm.topk_search import highest_products
 from tideline.session import run_dir
 
 
@@ -61,3 +64,18 @@ def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document."""
     return mix_sources(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def highest_scoring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products with every twentieth vector."""
+    return highest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 10 nearest neighbours of every hundredth vector."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(table(spark, data_dir, "pages")).drop("html")
