@@ -13,6 +13,7 @@ from tideline.llm.length_buckets import pack_by_length
 from tideline.llm.license_scan import scan_licenses
 from tideline.llm.page_text import extract_pages
 from tideline.llm.sequence_files import index_sequences, with_corpus_positions, write_sequences
+from tideline.llm.shingle_join import near_duplicates
 from tideline.llm.source_mix import mix_sources
 from tideline.llm.token_counts import count_tokens
 from tideline.llm.topk_search import highest_products
@@ -79,3 +80,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(table(spark, data_dir, "pages")).drop("html")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
