@@ -5,7 +5,7 @@ Two documents link when their sets of word n-grams have a Jaccard similarity of
 
 1. Sets are told apart by a hash, so exact copies are one set from here on.
 2. A set is dropped when too few of the n-grams at its start, in one global order, occur in
-   any other row: any similar set would have to share more of them.
+   any other set: any similar set would have to share more of them.
 3. The n-grams of the rest are counted and put in a new global order, rarest first.  N-grams
    of one set only can be left out; a set that keeps too few is dropped.
 4. Sets that start alike are joined in a prefix tree, which links most copies cheaply.
@@ -26,13 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.components import connected_components
-from tideline.llm.shingles import set_hash, shingle_set
+from tideline.llm.shingles import set_hash, shingle_sets
 from tideline.llm.staging import stage
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Sets compared in one prefix tree.
 BLOCK_SETS = 256
+KEY_GROUPS = 1 << 18
 
 
 def least_overlap(size):
@@ -48,7 +49,7 @@ def spare(size):
 def set_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The first n-grams of each row's set, in the order of their hashes."""
     for rows in batches:
-        sets = [shingle_set(t, SHINGLE_WORDS) for t in rows["text"]]
+        sets = list(shingle_sets(rows["text"], SHINGLE_WORDS))
         yield pd.DataFrame({
             "set_key": [set_hash(s) for s in sets],
             "start": [s[:len(s) - least_overlap(len(s)) + 1 + spare(len(s))].view(np.int64) for s in sets]})
@@ -56,14 +57,14 @@ def set_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def set_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        sets = [shingle_set(t, SHINGLE_WORDS) for t in rows["text"]]
+        sets = list(shingle_sets(rows["text"], SHINGLE_WORDS))
         yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "row_key": rows["row_key"],
                             "set_key": [set_hash(s) for s in sets], "n_shingles": [len(s) for s in sets]})
 
 
 def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
-        sets = [shingle_set(t, SHINGLE_WORDS) for t in rows["text"]]
+        sets = list(shingle_sets(rows["text"], SHINGLE_WORDS))
         yield pd.DataFrame({"set_key": [set_hash(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
 
@@ -147,8 +148,8 @@ def candidate_sets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """``set_key``, ``n_shingles`` and ordered ``shingles`` of the sets that may have a similar one."""
     starts = rows.select("text").mapInPandas(set_starts, "set_key long, start array<long>")
     alone = (starts.select("set_key", F.explode("start").alias("shingle"))
-             .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("set_key"))
-             .where("n = 1").groupBy("set_key").agg(F.count(F.lit(1)).alias("alone")))
+             .groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
+             .where("set_key = other").groupBy("set_key").agg(F.count(F.lit(1)).alias("alone")))
     distinct = sizes.groupBy("set_key").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n_shingles"))
     least = percent_of(F.col("n_shingles"))
     length = F.col("n_shingles") - least + 1 + F.floor(F.col("n_shingles") / 16)
@@ -156,9 +157,13 @@ def candidate_sets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
                  .where(length - F.coalesce("alone", F.lit(0)) >= F.floor(least / 16) + 1)
                  .select("row_key", "set_key", "n_shingles"), "candidates")
 
-    sets = (rows.join(left.select("row_key"), "row_key", "left_semi").select("text")
-            .mapInPandas(whole_sets, "set_key long, shingles array<long>"))
-    held = stage(sets.select("set_key", F.explode("shingles").alias("shingle")).distinct(), "shingles")
+    # Few rows are left. At most KEY_GROUPS groups of keys are broadcast, to shuffle fewer texts.
+    group = F.pmod("row_key", F.lit(KEY_GROUPS)).alias("key_group")
+    wanted = (rows.withColumn("key_group", group)
+              .join(F.broadcast(left.select(group).distinct()), "key_group", "left_semi")
+              .join(left.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]))
+    sets = wanted.select("text").mapInPandas(whole_sets, "set_key long, shingles array<long>")
+    held = stage(sets.select("set_key", F.explode("shingles").alias("shingle")), "shingles")
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("n", "shingle"))), lambda x: x["shingle"])
     return (held.join(common, "shingle").groupBy("set_key").agg(ordered.alias("shingles"))
@@ -184,7 +189,10 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     rarest = F.size("shingles") - percent_of(F.col("n_shingles")) + 1
     rare = (sets.select("set_key", F.explode(F.slice("shingles", F.lit(1), rarest.cast("int"))).alias("shingle"))
             .join(tops, "set_key"))
-    open_ = rare.groupBy("shingle").agg(F.min("top").alias("a"), F.max("top").alias("b")).where("a != b")
+    # N-grams of the same sets, such as those of one passage, call for one comparison.
+    open_ = (rare.groupBy("shingle").agg(F.min("top").alias("a"), F.max("top").alias("b"), F.count(F.lit(1)).alias("n"),
+                                         F.bit_xor(F.xxhash64("set_key")).alias("members"))
+             .where("a != b").groupBy("a", "b", "n", "members").agg(F.min("shingle").alias("shingle")))
     pairs = in_blocks(rare.join(open_.select("shingle"), "shingle"), "shingle")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (pairs.withColumn("other", other)
