@@ -9,8 +9,8 @@ Two documents link when their sets of word n-grams have a Jaccard similarity of
 3. The n-grams of the rest are counted and put in a new global order, rarest first.  N-grams
    of one set only can be left out; a set that keeps too few is dropped.
 4. Sets that start alike are joined in a prefix tree, which links most copies cheaply.
-5. Similar sets share one of their rarest n-grams.  For each such n-gram whose sets are
-   not all linked yet, a prefix tree compares these.
+5. Similar sets share one of their rarest n-grams.  The sets of each such n-gram that are
+   not all linked yet are compared in prefix trees.
 
 A group of sets that exceeds a block is split into blocks, and step 5 compares every pair of
 them, so no task gathers an unbounded group.
@@ -189,16 +189,15 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     rarest = F.size("shingles") - percent_of(F.col("n_shingles")) + 1
     rare = (sets.select("set_key", F.explode(F.slice("shingles", F.lit(1), rarest.cast("int"))).alias("shingle"))
             .join(tops, "set_key"))
-    # N-grams of the same sets, such as those of one passage, call for one comparison.
-    open_ = (rare.groupBy("shingle").agg(F.min("top").alias("a"), F.max("top").alias("b"), F.count(F.lit(1)).alias("n"),
-                                         F.bit_xor(F.xxhash64("set_key")).alias("members"))
-             .where("a != b").groupBy("a", "b", "n", "members").agg(F.min("shingle").alias("shingle")))
-    pairs = in_blocks(rare.join(open_.select("shingle"), "shingle"), "shingle")
+    # Groups with the same smallest top mostly hold the same sets, so they are compared as one.
+    open_ = (rare.groupBy("shingle").agg(F.min("top").alias("group"), F.max("top").alias("last"))
+             .where("group != last").select("shingle", "group"))
+    members = stage(rare.join(open_, "shingle").select("group", "set_key").distinct(), "groups")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (pairs.withColumn("other", other)
-             .select("set_key", "shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    pairs = (in_blocks(members, "group").withColumn("other", other)
+             .select("set_key", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
              .join(sets, "set_key"))
-    rest = pairs.groupBy("shingle", "low", "high").applyInPandas(joined, JOINED).where("set_key != root").distinct()
+    rest = pairs.groupBy("group", "low", "high").applyInPandas(joined, JOINED).where("set_key != root").distinct()
     return connected_components(tops.select(F.col("set_key").alias("a"), F.col("top").alias("b"))
                                 .unionByName(rest.select(F.col("set_key").alias("a"), F.col("root").alias("b"))))
 
