@@ -33,7 +33,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Sets compared in one prefix tree.
 BLOCK_SETS = 256
-KEY_GROUPS = 1 << 18
+#: Bounds the broadcast that thins out texts before they are shuffled.
+KEY_GROUPS = 1 << 20
 
 
 def least_overlap(size):
