@@ -36,8 +36,17 @@ def text_of(value) -> Column:
 
 
 def parse(text) -> Column:
-    """JSON text to VARIANT; null when it is not JSON (or repeats a key)."""
-    return F.try_parse_json(_c(text))
+    """JSON text to VARIANT; null when it is not one JSON value (or repeats a key).
+
+    The parser stops after the first value and ignores what follows.  So the text
+    is parsed as the first of two array elements: the second, a hash of the text, is
+    only found in its place if nothing but the one value stands before it.
+    """
+    t = _c(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), F.xxhash64(t).cast("string"), F.lit("]")))
+    # The lambda reads the parsed pair twice without parsing twice.
+    return F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == F.xxhash64(t), F.variant_get(p, "$[0]", "variant")))[0]
 
 
 def starts_as_object(text) -> Column:
@@ -93,7 +102,7 @@ def as_long(v) -> Column:
 def digits_to_long(s) -> Column:
     """A string of ASCII digits read as BIGINT; null for anything else."""
     s = _c(s)
-    return F.when(F.regexp_like(s, F.lit("^[0-9]+$")), s.try_cast("bigint"))
+    return F.when(F.regexp_like(s, F.lit(r"\A[0-9]+\z")), s.try_cast("bigint"))
 
 
 def integer_or_digits(v) -> Column:
@@ -192,10 +201,11 @@ def object_map(value) -> Column:
 
     Strings come unquoted, numbers and booleans as their JSON text, nested
     objects and arrays as compact JSON in their original member order, and a
-    JSON null as a null value.  Null unless the bytes are UTF-8 JSON objects.
+    JSON null as a null value.  Null unless ``parse`` accepts the text as an object,
+    so that field maps and typed events agree on what is valid.
     """
     text = text_of(value)
-    return F.when(starts_as_object(text), F.from_json(text, "map<string,string>"))
+    return F.when(starts_as_object(text) & parse(text).isNotNull(), F.from_json(text, "map<string,string>"))
 
 
 def one_line(text) -> Column:

@@ -62,11 +62,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def distinct_records_stream(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
-    """Streaming form: copies landed within ``horizon`` of each other collapse,
-    and state is dropped once the arrival watermark passes them."""
-    return (records.withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(RECORD_KEY))
+def distinct_records_stream(records: DataFrame) -> DataFrame:
+    """Streaming form: a record passes once, however late it or its copies arrive.
+
+    A partition may be hours behind the others, so no arrival watermark may drop
+    records here.  The price is state: the keys, without values, of all records
+    read under one checkpoint.
+    """
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def of_topic(records: DataFrame, topic: str) -> DataFrame:
