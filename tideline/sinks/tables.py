@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,10 +62,11 @@ def create_or_load_path(spark: SparkSession, path: str, schema: T.StructType, fm
     if path_exists(spark, path):
         try:
             existing = spark.read.format(fmt).load(path).schema
-        except Exception:
-            existing = None
-        if existing is not None and existing.fields:
-            check_schema(existing, schema)
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return path  # a folder without data files
+        check_schema(existing, schema)
     return path
 
 
