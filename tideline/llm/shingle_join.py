@@ -163,9 +163,13 @@ def candidate_sets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     wanted = (rows.withColumn("key_group", group)
               .join(F.broadcast(left.select(group).distinct()), "key_group", "left_semi")
               .join(left.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]))
-    sets = wanted.select("text").mapInPandas(whole_sets, "set_key long, shingles array<long>")
-    held = stage(sets.select("set_key", F.explode("shingles").alias("shingle")), "shingles")
-    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sets = stage(wanted.select("text").mapInPandas(whole_sets, "set_key long, shingles array<long>"), "shingles")
+    # Both sides of the join below read the same rows and columns, so Spark shuffles them once.
+    held = (sets.where("set_key IS NOT NULL").select("set_key", F.explode("shingles").alias("shingle"))
+            .repartition("shingle"))
+    common = (held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("set_key").alias("one"),
+                                          F.max("set_key").alias("other"))
+              .where("one < other").select("shingle", "n"))
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("n", "shingle"))), lambda x: x["shingle"])
     return (held.join(common, "shingle").groupBy("set_key").agg(ordered.alias("shingles"))
             .join(left.select("set_key", "n_shingles"), "set_key").where(F.size("shingles") >= least))
