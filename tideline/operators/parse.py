@@ -79,12 +79,15 @@ def quarantine(records: DataFrame, time_field: str = "eventTime") -> DataFrame:
                       F.col(_INSPECTED)["reason"].alias("reason"))
 
 
-def multi_topic_events(records: DataFrame, time_fields: dict[str, str]) -> DataFrame:
-    """Event rows of several topics, each reading event time from its own field."""
+def multi_topic_events(records: DataFrame, time_fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Event rows of several topics, each reading event time from its own field.
+
+    ``keep`` names record columns to carry after the topic.
+    """
     recs = distinct_records(records.filter(F.col("topic").isin(*time_fields)))
     inspected = inspect(recs, time_fields)
     valid = inspected.filter(F.col(_INSPECTED)["reason"].isNull())
-    return valid.select(*_event_columns(["topic"]))
+    return valid.select(*_event_columns(["topic", *(keep or [])]))
 
 
 def topic_view_rows(records: DataFrame, topic: str = "track-events-v0",
@@ -115,6 +118,12 @@ def rejected_view_records(records: DataFrame, topic: str = "track-events-v0") ->
     return M.with_parsed(recs).filter(~F.col("_is_object")).drop("_text", "_v", "_is_object")
 
 
+def view_acceptance(records: DataFrame) -> DataFrame:
+    """Per topic the records that a SQL view over it accepts (JSON objects) and rejects (all others)."""
+    return (M.with_parsed(distinct_records(records)).groupBy("topic")
+            .agg(F.count_if("_is_object").alias("accepted"), F.count_if(~F.col("_is_object")).alias("rejected")))
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row, n, the number of rows (0 for empty input)."""
     return df.agg(F.count(F.lit(1)).alias("n"))

@@ -311,3 +311,65 @@ REQUIRED_PEOPLE_SQL = """SELECT id, name, age, ts FROM people_feed WHERE id IS N
 
 # Id/data rows as landed.
 ID_DATA_SQL = """SELECT id, data FROM id_data_feed"""
+
+# Records of each topic that are JSON objects, and all others.
+VIEW_ACCEPTANCE_SQL = """
+WITH recs AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, value FROM topic_records),
+txt AS (SELECT topic, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS t FROM recs),
+ok AS (SELECT topic, coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false) AS is_object FROM txt)
+SELECT topic, count(*) FILTER (is_object) AS accepted, count(*) FILTER (NOT is_object) AS rejected
+FROM ok GROUP BY topic"""
+
+# What each consumer group has left to read, and its position afterwards.
+ADVANCED_POSITIONS_SQL = """
+WITH keys AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+places AS (
+  SELECT DISTINCT group_id, topic, k."partition" FROM consumer_offsets c JOIN keys k USING (topic)
+  UNION SELECT group_id, topic, "partition" FROM consumer_offsets
+),
+starts AS (
+  SELECT p.*, coalesce(
+    (SELECT max("offset") FROM consumer_offsets c
+     WHERE c.group_id = p.group_id AND c.topic = p.topic AND c."partition" = p."partition"),
+    (SELECT min("offset") FROM keys k WHERE k.topic = p.topic AND k."partition" = p."partition")) AS start_offset
+  FROM places p
+)
+SELECT s.group_id, s.topic, s."partition", start_offset, count(k."offset") AS records,
+       coalesce(max(k."offset") + 1, start_offset) AS next_offset
+FROM starts s LEFT JOIN keys k ON k.topic = s.topic AND k."partition" = s."partition" AND k."offset" >= start_offset
+GROUP BY s.group_id, s.topic, s."partition", start_offset"""
+
+# Latency percentiles of both topics per arrival hour.
+DELIVERY_LATENCY_SQL = (
+    "WITH late AS (SELECT * FROM ("
+    + _CHECKED.format(topic="track-events", time_field="eventTime")
+    + """ SELECT topic, "timestamp" AS arrived, "eventTime" FROM events) UNION ALL SELECT * FROM ("""
+    + _CHECKED.format(topic="track-events-v0", time_field="ts")
+    + """ SELECT topic, "timestamp" AS arrived, "eventTime" FROM events))
+SELECT topic, strftime(arrived AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, strftime(arrived AT TIME ZONE 'UTC', '%H') AS hr,
+       count(*) AS events, quantile_disc(epoch_us(arrived) // 1000 - "eventTime", 0.5) AS p50_ms,
+       quantile_disc(epoch_us(arrived) // 1000 - "eventTime", 0.95) AS p95_ms,
+       quantile_disc(epoch_us(arrived) // 1000 - "eventTime", 0.99) AS p99_ms, max(epoch_us(arrived) // 1000 - "eventTime") AS max_ms
+FROM late GROUP BY 1, 2, 3""")
+
+# Event ids on which topic and event table disagree.
+RECONCILED_SQL = _EVENTS + """,
+sides AS (
+  SELECT uuid, count(*) AS n, list_sort(list(DISTINCT (uid, "eventTime", eventid))) AS content FROM events GROUP BY uuid
+),
+stored AS (
+  SELECT uuid, count(*) AS n, list_sort(list(DISTINCT (uid, "eventTime", eventid))) AS content
+  FROM event_table GROUP BY uuid
+),
+compared AS (
+  SELECT coalesce(a.uuid, b.uuid) AS uuid, coalesce(a.n, 0) AS topic_rows, coalesce(b.n, 0) AS table_rows,
+         CASE WHEN a.uuid IS NULL AND b.uuid IS NULL THEN 'unmatched' WHEN b.n IS NULL THEN 'missing'
+              WHEN a.n IS NULL THEN 'extra' WHEN a.content <> b.content THEN 'changed'
+              WHEN a.n <> b.n THEN 'repeated' END AS status
+  FROM sides a FULL JOIN stored b ON a.uuid IS NOT DISTINCT FROM b.uuid
+)
+SELECT * FROM compared WHERE status IS NOT NULL"""
+
+# People of 2024 that have the required columns.
+PEOPLE_OF_2024_SQL = """
+SELECT id, name, age, ts FROM people_feed WHERE id IS NOT NULL AND age IS NOT NULL AND year(ts) = 2024"""

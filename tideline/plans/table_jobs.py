@@ -118,6 +118,16 @@ def people_year_bucket_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/people").select(*PEOPLE_ROW.fieldNames(), "ts_year", "id_bucket")
 
 
+def people_of_year(spark: SparkSession, data_dir: str, year: int = 2024, view: str = "people") -> DataFrame:
+    """One year of the people table, through a view without its storage columns.
+
+    Only that year's folders are read: the view is declared over them.
+    """
+    stored = people_year_bucket_table(spark, data_dir).where(F.col("ts_year") == year)
+    stored.select(*PEOPLE_ROW.fieldNames()).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def people_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_year_bucket(people(spark, data_dir))
     return rows.groupBy("ts_year", "id_bucket").agg(F.count(F.lit(1)).alias("rows"))

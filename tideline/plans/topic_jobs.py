@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import audit as A
 from ..operators import cells as C
 from ..operators import dedupe as D
 from ..operators import hourly as H
 from ..operators import parse as P
+from ..operators.batches import drop_replays_across_batches, with_batches
 from ..operators.encode import upserted_index
 from ..operators.properties import flatten_properties
-from ..schemas import WAREHOUSE_ROW
+from ..schemas import EVENT_COLUMNS, WAREHOUSE_ROW
+from ..session import path_exists
 from ..sources import topics as S
 from ..streaming.counting import latest_count, running_record_count
 from ..streaming.runner import run_available
-from .common import new_run, table_path
+from .common import load, new_run, table_path
 
 EVENT_TOPIC = "track-events"
 LEGACY_TOPIC = "track-events-v0"
@@ -163,3 +166,52 @@ def streaming_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     running_record_count(spark, table_path(data_dir, "topic_records"), f"{run}/count", f"{run}/checkpoint",
                          EVENT_TOPIC)
     return latest_count(spark, f"{run}/count")
+
+
+def topic_view_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each topic its SQL view accepts and rejects."""
+    return P.view_acceptance(records(spark, data_dir))
+
+
+def advance_group_positions(spark: SparkSession, data_dir: str, committed: str | None = None) -> DataFrame:
+    """Let every group read what it has left, then commit its new positions.
+
+    ``committed`` is a folder that keeps positions between runs, by default a new one.  A run
+    starts from the positions found there, which never move back, and adds its own only after
+    the records are processed.
+    """
+    run = new_run(spark, "advance_group_positions")
+    committed = committed or f"{run}/committed"
+    key = ["group_id", "topic", "partition"]
+    start = offsets(spark, data_dir).select(*key, "offset")
+    if path_exists(spark, committed):
+        start = start.unionByName(spark.read.schema(start.schema).parquet(committed))
+    start = start.groupBy(*key).agg(F.max("offset").alias("offset"))
+    S.advance_positions(start, records(spark, data_dir)).write.parquet(f"{run}/processed")
+    processed = spark.read.parquet(f"{run}/processed")
+    processed.select(*key, F.col("next_offset").alias("offset")).write.mode("append").parquet(committed)
+    return processed
+
+
+def cross_batch_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event once per 24 hours, as a stream with the recorded micro-batches keeps it.
+
+    Messages are parsed once, into a table from which the replays are found.
+    """
+    run = new_run(spark, "cross_batch_replays")
+    recs = records(spark, data_dir)
+    events = P.topic_events(recs, EVENT_TOPIC, keep=["topic", "partition", "offset", "timestamp"])
+    with_batches(events, load(spark, data_dir, "stream_batches"), S.of_topic(recs, EVENT_TOPIC)) \
+        .write.parquet(f"{run}/events")
+    kept = drop_replays_across_batches(spark.read.parquet(f"{run}/events"))
+    return kept.select("batch_id", "partition", "offset", *EVENT_COLUMNS)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events of both topics take from the sender's clock to their arrival, by hour."""
+    return A.delivery_latency(P.multi_topic_events(records(spark, data_dir), LEGACY_FIELDS, keep=["timestamp"]))
+
+
+def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids on which the lake table and the topic disagree."""
+    return A.reconcile(P.topic_events(records(spark, data_dir), EVENT_TOPIC), load(spark, data_dir, "event_table"))

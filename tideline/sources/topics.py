@@ -147,24 +147,47 @@ def read_from_positions(records: DataFrame, positions: DataFrame, topic: str,
     return as_text(kept.drop("start"))
 
 
-def consumer_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
-    """Committed position, partition end and unread records per group partition.
+def unread_records(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """For each group partition the ``pending`` records from ``start`` on, and the ``last`` offset of them.
 
-    Offsets may have gaps, so pending counts records rather than subtracting.
-    Only record keys are read; the per-group positions (one row per group and
-    partition, size checked) are broadcast against them and the counts are
-    combined map-side.
+    Offsets may have gaps, so records are counted.  Each record is counted once, at the
+    largest start position that does not exceed its offset, however many groups read it;
+    a group then adds up the few counts from its own start on.
     """
-    keys = records.select(*RECORD_KEY).dropDuplicates()
-    commits = offsets.select("group_id", "topic", "partition", F.col("offset").alias("committed"))
-    ends = keys.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    pending = (keys.join(bounded_broadcast(commits), ["topic", "partition"])
-               .filter(F.col("offset") >= F.col("committed"))
-               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("pending")))
+    place = ["topic", "partition"]
+    starts = positions.groupBy(*place).agg(F.collect_set("start").alias("starts"))
+    reached = F.array_max(F.filter("starts", lambda s: s <= F.col("offset")))
+    counts = (records.select(*RECORD_KEY).dropDuplicates().join(bounded_broadcast(starts), place)
+              .groupBy(*place, reached.alias("reached"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("last")))
+    return (positions.join(counts, place).where("reached >= start")
+            .groupBy("group_id", *place).agg(F.sum("n").alias("pending"), F.max("last").alias("last")))
+
+
+def consumer_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """Committed position, partition end and unread records per group partition."""
+    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    commits = offsets.select("group_id", "topic", "partition", F.col("offset").alias("start"))
     return (commits.join(ends, ["topic", "partition"], "left")
-            .join(pending, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "committed", "next_offset",
-                    F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending")))
+            .join(unread_records(commits, records), ["group_id", "topic", "partition"], "left")
+            .select("group_id", "topic", "partition", F.col("start").alias("committed"), "next_offset",
+                    F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")))
+
+
+def advance_positions(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """What every group reads next, and the position it commits afterwards.
+
+    A group reads all partitions of the topics it has a position on, from the partition's
+    first record where it has none.  A partition with nothing to read keeps its position.
+    """
+    key = ["group_id", "topic", "partition"]
+    firsts = records.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+    read = offsets.select("group_id", "topic").distinct().join(firsts, "topic")
+    positions = (read.join(offsets.select(*key, "offset"), key, "full")
+                 .select(*key, F.coalesce("offset", "first").alias("start")))
+    return (positions.join(unread_records(positions, records), key, "left")
+            .select(*key, F.col("start").alias("start_offset"), F.coalesce("pending", F.lit(0)).alias("records"),
+                    F.coalesce(F.col("last") + 1, "start").alias("next_offset")))
 
 
 def next_positions(consumed: DataFrame, group: str) -> DataFrame:
