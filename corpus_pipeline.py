@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.language_id import UNKNOWN, identify_languages, learn_languages
+from tideline.llm.language_id import UNKNOWN, has_letter, identify_languages, learn_languages
 from tideline.llm.length_buckets import pack_by_length
 from tideline.llm.shingle_join import near_duplicates
 from tideline.llm.source_mix import mix_sources, taken_texts
@@ -19,7 +19,10 @@ from tideline.llm.staging import stage
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without letters."""
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:  # no document is labelled, so every text would count as unknown
+        return docs.where(has_letter(F.col("text")))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

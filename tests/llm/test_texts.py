@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tideline.llm.language_id import identify_languages, learn_languages
 from tideline.llm.length_buckets import best_boundaries, pack_by_length
 from tideline.llm.license_scan import scan_licenses
@@ -164,6 +165,13 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    docs = documents(spark, [(1, "some words"), (2, None), (3, "12 !"), (4, "日本語"), (None, "no id")])
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {1, 4, None}
+
+
 def test_pages_without_their_surroundings(spark):
     page = ('<html><head><title>T</title></head><body><div id="top-menu">Menu</div>{0}<script>"</p>"</script>'
             '<div class="comments"><p>Nice!</p></div><aside>More</aside><footer>F')
