@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.jobs import word_tokenizer
 from tideline.llm.language_id import UNKNOWN, has_letter, identify_languages, learn_languages
-from tideline.llm.length_buckets import pack_by_length
+from tideline.llm.length_buckets import pack_tokens
 from tideline.llm.shingle_join import near_duplicates
 from tideline.llm.source_mix import mix_sources, taken_texts
 from tideline.llm.staging import stage
@@ -40,8 +41,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut documents into sequences, in batches of similar length."""
-    return pack_by_length(docs)
+    """Cut documents into token sequences, in batches of similar length."""
+    return pack_tokens(docs, word_tokenizer())
 
 
 STAGES = [

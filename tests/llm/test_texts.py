@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tideline.llm.jobs import document_batches
 from tideline.llm.language_id import identify_languages, learn_languages
 from tideline.llm.length_buckets import best_boundaries, pack_by_length
 from tideline.llm.license_scan import scan_licenses
@@ -152,6 +153,19 @@ def test_bucket_boundaries_are_optimal(spark):
     assert pack_by_length(docs.limit(0)).count() == 0
 
 
+def test_batches_hold_their_budget_in_tokens(spark, tokenizer_path, tmp_path):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (20, "incomprehensibilities " * 2000)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = load_tokenizer(tokenizer_path)
+    counts = {r["doc_id"]: len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) for r in docs.collect()}
+    assert counts[20] > 2048
+    for packed in (document_batches(spark, str(tmp_path)), corpus_pipeline.packed(spark, docs, str(tmp_path))):
+        rows = packed.toPandas()
+        assert rows.groupby("doc_id").length.sum().to_dict() == counts
+        assert rows.length.max() <= 2048
+        assert (rows.groupby(["padded_length", "batch"]).padded_length.sum() <= 65_536).all()
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(1)
     syllables = {"xx": ["ba", "lo", "mi", "ter"], "yy": ["øk", "sja", "vø", "ter"]}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.llm.graph_search import nearest_vectors
 from tideline.llm.language_id import identify_languages, learn_languages
-from tideline.llm.length_buckets import pack_by_length
+from tideline.llm.length_buckets import pack_tokens
 from tideline.llm.license_scan import scan_licenses
 from tideline.llm.page_text import extract_pages
 from tideline.llm.sequence_files import index_sequences, with_corpus_positions, write_sequences
@@ -58,8 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches of similar-length sequences over all documents."""
-    return pack_by_length(table(spark, data_dir, "documents"))
+    """Batches of similar-length token sequences over all documents."""
+    return pack_tokens(table(spark, data_dir, "documents"), word_tokenizer())
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

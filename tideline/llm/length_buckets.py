@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tideline.llm.source_mix import word_count
 from tideline.llm.staging import stage
+from tideline.llm.token_counts import token_count
+from tideline.llm.tokenizing import one_token_words
 
 
 def best_boundaries(counts: dict[int, int], buckets: int) -> list[int]:
@@ -92,3 +94,12 @@ def pack_by_length(docs: DataFrame, sequence_length: int = 2048, buckets: int =
     none = F.lit(None).cast("long")
     return packed.unionByName(pieces.where("length = 0").select(
         "doc_id", "first", "length", none.alias("padded_length"), none.alias("batch"), none.alias("slot")))
+
+
+def pack_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", **options) -> DataFrame:
+    """``pack_by_length`` in tokens: sequences, padding and the batches' budget all count tokens.
+
+    The tokenizer file must be readable at the same path on every executor.
+    """
+    tokens = token_count(F.col(text), tokenizer_path, tuple(one_token_words(tokenizer_path)))
+    return pack_by_length(docs, length=tokens, text=text, **options)
