@@ -186,6 +186,21 @@ def test_unlabelled_documents_stay_in_the_corpus(spark):
     assert {r["doc_id"] for r in kept.collect()} == {1, 4, None}
 
 
+def site_texts(spark, page, count=8):
+    """The texts found on a made-up site whose pages are ``page`` of their number and an article of their own."""
+    rows = [(i, f"http://c.example/{i}", page(i, f"Story {i} tells of {'its own matter ' * 20}number {i}."))
+            for i in range(count)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])], [
+        f"Story {i} tells of {'its own matter ' * 20}number {i}." for i in range(count)]
+
+
+def test_teasers_beside_the_article_are_told_apart(spark):
+    found, stories = site_texts(spark, lambda i, story: (
+        f"<body><div><p>{story}</p></div><div><p>Teaser {i * 7} of today.</p></div></body>"))
+    assert found == stories
+
+
 def test_pages_without_their_surroundings(spark):
     page = ('<html><head><title>T</title></head><body><div id="top-menu">Menu</div>{0}<script>"</p>"</script>'
             '<div class="comments"><p>Nice!</p></div><aside>More</aside><footer>F')
