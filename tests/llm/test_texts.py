@@ -201,6 +201,13 @@ def test_teasers_beside_the_article_are_told_apart(spark):
     assert found == stories
 
 
+def test_template_decides_inside_marked_articles(spark):
+    found, stories = site_texts(spark, lambda i, story: (
+        f"<main><h1><a href='/{i}'>Title {i}</a></h1><div><p>{story}</p><p>All our articles end so.</p></div>"
+        f"<div><ul><li><a href='/x{i}'>Other story {i * 3}</a></li></ul></div></main>"))
+    assert found == [f"Title {i} {story} All our articles end so." for i, story in enumerate(stories)]
+
+
 def test_pages_without_their_surroundings(spark):
     page = ('<html><head><title>T</title></head><body><div id="top-menu">Menu</div>{0}<script>"</p>"</script>'
             '<div class="comments"><p>Nice!</p></div><aside>More</aside><footer>F')

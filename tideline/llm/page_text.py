@@ -241,8 +241,8 @@ def article_text(html: str, slots: set[int], others: set[int], fixed: set[int])
     for e in elements:
         inside.append(e.token not in others and (e.token in slots or (e.parent >= 0 and inside[e.parent])))
     own = [b for b in blocks if elements[b.element].in_article or text_token(elements[b.element], b.text) not in fixed]
-    kept = ([b for b in own if elements[b.element].in_article]
-            or [b for b in own if inside[b.element]]
+    kept = ([b for b in own if inside[b.element]]
+            or [b for b in own if elements[b.element].in_article]
             or [b for b in own if 2 * b.link_chars < len(b.text)])
     return " ".join(b.text for b in kept)
 
