@@ -195,6 +195,12 @@ def site_texts(spark, page, count=8):
         f"Story {i} tells of {'its own matter ' * 20}number {i}." for i in range(count)]
 
 
+def test_long_notices_of_a_site_are_template(spark):
+    notice = "We keep what you tell us for as long as the law asks. " * 6  # made up for the test
+    found, stories = site_texts(spark, lambda i, story: f"<body><div><p>{story}</p><p>{notice}</p></div></body>")
+    assert found == stories
+
+
 def test_teasers_beside_the_article_are_told_apart(spark):
     found, stories = site_texts(spark, lambda i, story: (
         f"<body><div><p>{story}</p></div><div><p>Teaser {i * 7} of today.</p></div></body>"))

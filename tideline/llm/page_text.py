@@ -166,7 +166,7 @@ def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 prose[b.element] += len(b.text) - b.link_chars
                 links[b.element] += b.link_chars
                 e = elements[b.element]
-                if not e.in_article and len(b.text) <= 200:
+                if not e.in_article:
                     texts.setdefault(text_token(e, b.text), (b.place, e.token, None, False,
                                                              len(b.text) - b.link_chars, b.link_chars))
             for i in range(len(elements) - 1, 0, -1):
