@@ -207,6 +207,15 @@ def test_teasers_beside_the_article_are_told_apart(spark):
     assert found == stories
 
 
+def test_an_extra_element_does_not_hide_the_article(spark):
+    extra = lambda i: "<div><p>Only today.</p></div>" if i == 3 else ""
+    more = lambda i: f"<div><ul><li><a href='/x{i}'>Other story {i * 3}</a></li></ul></div>"
+    found, stories = site_texts(spark, lambda i, story: f"<body>{extra(i)}<div><p>{story}</p></div></body>")
+    assert found == [("Only today. " if i == 3 else "") + story for i, story in enumerate(stories)]
+    found, stories = site_texts(spark, lambda i, story: f"<main>{extra(i)}<div><p>{story}</p></div>{more(i)}</main>")
+    assert all(story in text for text, story in zip(found, stories))
+
+
 def test_template_decides_inside_marked_articles(spark):
     found, stories = site_texts(spark, lambda i, story: (
         f"<main><h1><a href='/{i}'>Title {i}</a></h1><div><p>{story}</p><p>All our articles end so.</p></div>"

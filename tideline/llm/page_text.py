@@ -150,6 +150,18 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return elements, found
 
 
+def text_held(elements: list[Element], blocks: list[Block]) -> tuple[list[int], list[int]]:
+    """Characters outside and inside links in each element, with the elements in it."""
+    prose, links = [0] * len(elements), [0] * len(elements)
+    for b in blocks:
+        prose[b.element] += len(b.text) - b.link_chars
+        links[b.element] += b.link_chars
+    for i in range(len(elements) - 1, 0, -1):
+        prose[elements[i].parent] += prose[i]
+        links[elements[i].parent] += links[i]
+    return prose, links
+
+
 TOKENS = ("host string, page_key long, token long, place long, parent long, tag string, in_article boolean, "
           "prose long, links long")
 
@@ -160,18 +172,13 @@ def page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, key, html in zip(pages["host"], pages["page_key"], pages["html"]):
             elements, blocks = parse_page(html)
-            prose, links = [0] * len(elements), [0] * len(elements)
+            prose, links = text_held(elements, blocks)
             texts = {}
             for b in blocks:
-                prose[b.element] += len(b.text) - b.link_chars
-                links[b.element] += b.link_chars
                 e = elements[b.element]
                 if not e.in_article:
                     texts.setdefault(text_token(e, b.text), (b.place, e.token, None, False,
                                                              len(b.text) - b.link_chars, b.link_chars))
-            for i in range(len(elements) - 1, 0, -1):
-                prose[elements[i].parent] += prose[i]
-                links[elements[i].parent] += links[i]
             rows += [(host, key, e.token, e.place, elements[e.parent].token, e.tag, e.in_article, prose[i], links[i])
                      for i, e in enumerate(elements) if i and (prose[i] or links[i])]
             rows += [(host, key, token, *entry) for token, entry in texts.items()]
@@ -235,14 +242,22 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
 
 def article_text(html: str, slots: set[int], others: set[int], fixed: set[int]) -> str:
-    """The text in the template's article slots; of pages built otherwise, the marked article or all prose."""
+    """The text in the template's article slots; of pages built otherwise, the marked article or all prose.
+
+    An extra element can shift its siblings into each other's slots.  So a slot for other things is left
+    out only if it holds mostly links here too, and unmarked slots count only if they hold most of the prose.
+    """
     elements, blocks = parse_page(html)
+    prose, links = text_held(elements, blocks)
     inside: list[bool] = []
-    for e in elements:
-        inside.append(e.token not in others and (e.token in slots or (e.parent >= 0 and inside[e.parent])))
+    for i, e in enumerate(elements):
+        inside.append((e.token not in others or prose[i] > links[i]) and (e.token in slots or (e.parent >= 0 and inside[e.parent])))
     own = [b for b in blocks if elements[b.element].in_article or text_token(elements[b.element], b.text) not in fixed]
-    kept = ([b for b in own if inside[b.element]]
-            or [b for b in own if elements[b.element].in_article]
+    kept = [b for b in own if inside[b.element]]
+    size = lambda some: sum(len(b.text) - b.link_chars for b in some)
+    if not any(elements[b.element].in_article for b in kept) and 2 * size(kept) < size(own):
+        kept = []
+    kept = (kept or [b for b in own if elements[b.element].in_article]
             or [b for b in own if 2 * b.link_chars < len(b.text)])
     return " ".join(b.text for b in kept)
 
