@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.llm.fingerprint_groups import fingerprint_groups
 from tideline.llm.graph_search import nearest_vectors
 from tideline.llm.language_id import identify_languages, learn_languages
 from tideline.llm.length_buckets import pack_tokens
@@ -15,6 +16,7 @@ from tideline.llm.page_text import extract_pages
 from tideline.llm.sequence_files import index_sequences, with_corpus_positions, write_sequences
 from tideline.llm.shingle_join import near_duplicates
 from tideline.llm.source_mix import mix_sources
+from tideline.llm.target_resampling import resample
 from tideline.llm.token_counts import count_tokens
 from tideline.llm.topk_search import highest_products
 from tideline.session import run_dir
@@ -85,3 +87,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, those that read like the benchmark more likely than others."""
+    drawn = resample(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its group of documents with almost the same one."""
+    return fingerprint_groups(table(spark, data_dir, "documents"))
