@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from tideline.functions.timecols import ntz_micros
 
-TABLES = ["topic_records", "consumer_offsets", "event_table", "people_feed", "id_data_feed"]
+TABLES = ["topic_records", "consumer_offsets", "event_table", "people_feed", "id_data_feed", "stream_batches",
+          "table_files", "table_reads"]
 
 
 def spark_rows(df: DataFrame) -> Counter:

@@ -36,7 +36,7 @@ def text_of(value) -> Column:
 
 
 def parse(text) -> Column:
-    """JSON text to VARIANT; null when it is not one JSON value (or repeats a key).
+    """JSON text to VARIANT; null when it is not one JSON value.
 
     The parser stops after the first value and ignores what follows.  So the text
     is parsed as the first of two array elements: the second, a hash of the text, is

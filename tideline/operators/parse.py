@@ -61,8 +61,12 @@ def parse_events(records: DataFrame, time_field: str = "eventTime", strict: bool
     inspected = inspect(records, time_field)
     if strict:
         inspected = fail_on_invalid(inspected)
-    valid = inspected.filter(F.col(_INSPECTED)["reason"].isNull())
-    return valid.select(*_event_columns(keep))
+    return valid_events(inspected, keep)
+
+
+def valid_events(inspected: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Event rows of the valid records among inspected ones."""
+    return inspected.filter(F.col(_INSPECTED)["reason"].isNull()).select(*_event_columns(keep))
 
 
 def topic_events(records: DataFrame, topic: str = "track-events", strict: bool = False,
@@ -71,12 +75,18 @@ def topic_events(records: DataFrame, topic: str = "track-events", strict: bool =
     return parse_events(distinct_records(of_topic(records, topic)), time_field, strict, keep)
 
 
-def quarantine(records: DataFrame, time_field: str = "eventTime") -> DataFrame:
-    """Records that cannot become event rows, with the first reason each fails."""
-    inspected = inspect(records, time_field)
-    bad = inspected.filter(F.col(_INSPECTED)["reason"].isNotNull())
-    return bad.select("topic", "partition", "offset", "value",
-                      F.col(_INSPECTED)["reason"].alias("reason"))
+def quarantine(records: DataFrame, time_field: str = "eventTime", keep: list[str] | None = None) -> DataFrame:
+    """Records that cannot become event rows, with the first reason each fails.
+
+    ``keep`` names the record columns to carry, by default those that identify it and its value.
+    """
+    return invalid_records(inspect(records, time_field), keep or ["topic", "partition", "offset", "value"])
+
+
+def invalid_records(inspected: DataFrame, keep: list[str]) -> DataFrame:
+    """The invalid records among inspected ones, each with its reason."""
+    reason = F.col(_INSPECTED)["reason"]
+    return inspected.filter(reason.isNotNull()).select(*keep, reason.alias("reason"))
 
 
 def multi_topic_events(records: DataFrame, time_fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:

@@ -64,3 +64,15 @@ def flatten_properties(records: DataFrame, topic: str = "track-events") -> DataF
     return with_props.select("topic", "partition", "offset",
                              F.col(_INSPECTED)["uuid"].alias("uuid"),
                              F.col(_INSPECTED)["eventid"].alias("eventid"), *cols)
+
+
+def with_campaign(records: DataFrame, topic: str = "track-events") -> DataFrame:
+    """Valid events with their record's place and arrival, and ``campaign``, the one named in their properties."""
+    inspected = inspect(distinct_records(of_topic(records, topic)), keep_variant=True)
+    event = F.col(_INSPECTED)
+    properties = M.field(event["v"], "properties")
+    campaign = F.when(M.is_object_variant(properties), _typed(M.field(properties, "$utm_campaign"), "string"))
+    return (inspected.filter(event["reason"].isNull())
+            .select("topic", "partition", "offset", "timestamp", event["uid"].alias("uid"),
+                    event["eventTime"].alias("eventTime"), event["eventid"].alias("eventid"),
+                    event["uuid"].alias("uuid"), campaign.alias("campaign")))

@@ -373,3 +373,82 @@ SELECT * FROM compared WHERE status IS NOT NULL"""
 # People of 2024 that have the required columns.
 PEOPLE_OF_2024_SQL = """
 SELECT id, name, age, ts FROM people_feed WHERE id IS NOT NULL AND age IS NOT NULL AND year(ts) = 2024"""
+
+
+# Users per UTC date of an item view and purchase step, each step at or after the one before,
+# the last at most 24 hours after the view.
+PURCHASE_FUNNEL_SQL = _EVENTS + """,
+views AS (SELECT uid, "eventTime" AS t1 FROM events WHERE eventid = 'ViewItem'),
+carts AS (SELECT uid, "eventTime" AS t2 FROM events WHERE eventid = 'AddToCart'),
+placed AS (SELECT uid, "eventTime" AS t3 FROM events WHERE eventid = 'PlaceOrder'),
+paid AS (SELECT uid, "eventTime" AS t4 FROM events WHERE eventid = 'PayOrder'),
+two AS (SELECT v.uid, t1, t2 FROM views v ASOF LEFT JOIN carts c ON v.uid = c.uid AND t1 <= t2),
+three AS (SELECT v.uid, t1, t2, t3 FROM two v ASOF LEFT JOIN placed c ON v.uid = c.uid AND t2 <= t3),
+four AS (SELECT v.uid, t1, t2, t3, t4 FROM three v ASOF LEFT JOIN paid c ON v.uid = c.uid AND t3 <= t4),
+steps AS (SELECT * FROM (VALUES (1, 'ViewItem'), (2, 'AddToCart'), (3, 'PlaceOrder'), (4, 'PayOrder')) s(step, eventid))
+SELECT strftime(epoch_ms(t1), '%Y-%m-%d') AS dt, step::INT AS step, eventid,
+       count(DISTINCT CASE WHEN CASE step WHEN 1 THEN t1 WHEN 2 THEN t2 WHEN 3 THEN t3 ELSE t4 END <= t1 + 86400000
+                           THEN uid END) AS users
+FROM four, steps GROUP BY 1, 2, 3"""
+
+# Users first seen on each UTC date, and those of them active again on each later date.
+USER_RETENTION_SQL = _EVENTS + """,
+days AS (
+  SELECT DISTINCT uid, epoch_ms("eventTime")::DATE AS day
+  FROM (SELECT uid, "eventTime" FROM events UNION ALL SELECT uid, "eventTime" FROM event_table)
+  WHERE "eventTime" BETWEEN 1609459200000 AND 253402300799999
+),
+firsts AS (SELECT uid, min(day) AS first_day FROM days GROUP BY uid)
+SELECT strftime(first_day, '%Y-%m-%d') AS first_day, (day - first_day)::INT AS days_later,
+       (SELECT count(*) FROM firsts f WHERE f.first_day = firsts.first_day) AS new_users, count(*) AS users
+FROM days JOIN firsts USING (uid) GROUP BY firsts.first_day, day"""
+
+# Replaced files with the running reads that use them, and when they may be removed.
+REMOVABLE_FILES_SQL = """
+SELECT file_id, dt, hr, bytes, count(read_id) FILTER (ended_at IS NULL) AS open_reads,
+       CASE WHEN count(read_id) FILTER (ended_at IS NULL) = 0
+            THEN greatest(replaced_at, coalesce(max(ended_at), replaced_at)) END AS removable_at
+FROM table_files LEFT JOIN table_reads ON added_at <= started_at AND started_at < replaced_at
+WHERE replaced_at IS NOT NULL GROUP BY file_id, dt, hr, bytes, replaced_at"""
+
+# Events of track-events with the first batch that ended past their offset (null: none did).
+BATCHED_EVENTS_SQL = _EVENTS + """,
+ends AS (SELECT "partition", batch_id, max(end_offset) AS ended FROM stream_batches WHERE topic = 'track-events' GROUP BY ALL)
+SELECT *, (SELECT min(batch_id) FROM ends WHERE ends."partition" = events."partition" AND ended > "offset") AS batch_id
+FROM events"""
+
+# Hours when the stream stopped: rows landed, the batch after which each was published, rows left.
+PUBLISH_STATES_SQL = f"""
+WITH batched AS ({BATCHED_EVENTS_SQL}),
+stopped AS (SELECT coalesce(max(batch_id), -1) AS last_done FROM stream_batches WHERE committed_at IS NOT NULL),
+marks AS (
+  SELECT batch_id, max(max("eventTime")) OVER (ORDER BY batch_id) AS reached
+  FROM batched, stopped WHERE batch_id <= last_done GROUP BY batch_id
+),
+hours AS (
+  SELECT min("eventTime" - ("eventTime" % 3600000 + 3600000) % 3600000) AS start, strftime(ts, '%Y-%m-%d') AS dt,
+         strftime(ts, '%H') AS hr, count(*) FILTER (batch_id <= last_done) AS landed_rows,
+         min(batch_id) FILTER (batch_id <= last_done) AS first_batch,
+         count(*) FILTER (batch_id IS NULL OR batch_id > last_done) AS redo_rows
+  FROM batched, stopped GROUP BY 2, 3
+)
+SELECT dt, hr, landed_rows,
+       (SELECT min(batch_id) FROM marks WHERE batch_id >= first_batch AND reached > start + 60000) AS published_batch, redo_rows
+FROM hours"""
+
+_USER = """CASE WHEN json_type(j, '$."uid"') <> 'NULL' THEN '$."uid"' ELSE '$."UID"' END"""
+
+# Rows or records per user that each store holds once two users are erased.
+ERASED_STORES_SQL = _OBJECTS + f""",
+named AS (
+  SELECT value, json_type(j) = 'OBJECT' AS is_object,
+         CASE WHEN json_type(j, {_USER}) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract_string(j, {_USER}) END AS uid,
+         (SELECT count(*) FROM json_each(j) AS e WHERE json_type(j) = 'OBJECT' AND json_type(e.value) <> 'NULL') AS cells
+  FROM js
+)
+SELECT store, uid, count(*) AS records FROM (
+  SELECT 'table' AS store, uid FROM event_table
+  UNION ALL SELECT 'archive', CASE WHEN is_object THEN uid END FROM named WHERE value IS NOT NULL
+  UNION ALL SELECT 'search', uid FROM named WHERE is_object
+  UNION ALL SELECT 'cells', uid FROM named WHERE is_object AND cells > 0)
+WHERE uid IS NULL OR uid NOT IN ('u-0000000001', 'u-0000000002') GROUP BY store, uid"""

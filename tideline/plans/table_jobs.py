@@ -11,6 +11,7 @@ from ..operators import dedupe as D
 from ..operators import hourly as H
 from ..operators import parse as P
 from ..operators.required import split_required
+from ..operators.vacuum import removable_files
 from ..schemas import EVENT_COLUMNS, EVENT_ROW, ID_DATA_ROW, PEOPLE_ROW, WAREHOUSE_COLUMNS, WAREHOUSE_ROW
 from ..session import unique_name
 from ..sinks import tables as TB
@@ -20,7 +21,7 @@ from ..sources.tables import scan, scan_table, stream_table
 from ..streaming.commit import HourlyCommitter, MINUTE_MILLIS
 from ..streaming.ingest import append_stream, ingest_events
 from ..streaming.runner import run_available
-from .common import new_run, table_path
+from .common import load, new_run, table_path
 from .topic_jobs import EVENT_TOPIC, LEGACY_TOPIC, records
 
 EVENT_TABLE_READ = T.StructType([T.StructField(f.name, f.dataType) for f in EVENT_ROW.fields])
@@ -193,6 +194,11 @@ def hourly_table_compaction(spark: SparkSession, data_dir: str, target_bytes: in
     return scan_table(spark, name)
 
 
+def compaction_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that later commits of an hourly table replaced, and when each may be removed."""
+    return removable_files(load(spark, data_dir, "table_files"), load(spark, data_dir, "table_reads"))
+
+
 def _event_hour_table(spark: SparkSession, events: DataFrame, run: str) -> str:
     schema = T.StructType(EVENT_ROW.fields + [T.StructField("dt", T.StringType()), T.StructField("hr", T.StringType())])
     name = TB.create_or_load(spark, unique_name("events_by_hour"), schema, "orc", ["dt", "hr"], f"{run}/events_by_hour")

@@ -13,6 +13,7 @@ from ..operators import hourly as H
 from ..operators import parse as P
 from ..operators.batches import drop_replays_across_batches, with_batches
 from ..operators.encode import upserted_index
+from ..operators.inventory import field_inventory
 from ..operators.properties import flatten_properties
 from ..schemas import EVENT_COLUMNS, WAREHOUSE_ROW
 from ..session import path_exists
@@ -215,3 +216,8 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids on which the lake table and the topic disagree."""
     return A.reconcile(P.topic_events(records(spark, data_dir), EVENT_TOPIC), load(spark, data_dir, "event_table"))
+
+
+def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fields of both topics' messages with their JSON types, and where types conflict."""
+    return field_inventory(S.distinct_records(records(spark, data_dir)))

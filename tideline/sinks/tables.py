@@ -159,7 +159,7 @@ def append_as_partition(df: DataFrame, name: str, column: str, value, fmt: str =
 
 
 def _spec(values: dict) -> str:
-    return ", ".join(f"`{k}`='{v}'" for k, v in values.items())
+    return ", ".join(f"`{k}`=null" if v is None else f"`{k}`='{v}'" for k, v in values.items())
 
 
 def add_partitions(spark: SparkSession, name: str, specs: list[dict], location_root: str | None = None) -> None:

@@ -24,13 +24,20 @@ RECORD_KEY = ["topic", "partition", "offset"]
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects repeat a name in this session; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed topic records, as a batch."""
+    accept_repeated_names(spark)
     return spark.read.schema(TOPIC_RECORD).parquet(path)
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed topic records as a stream; new files are new arrivals."""
+    accept_repeated_names(spark)
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
