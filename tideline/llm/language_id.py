@@ -58,10 +58,11 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     if not names:
         return LanguageModel([], np.zeros((SLOTS, 0), dtype=np.float32))
     order = sorted(range(len(texts)), key=lambda i: (languages[i], texts[i]))
-    grams = presence([texts[i] for i in order])
     wanted = np.where(np.array([languages[i] for i in order])[:, None] == np.array(names), 1.0, -1.0)
-    chosen = grams[np.unique(np.linspace(0, len(order) - 1, min(landmarks, len(order))).astype(int))]
-    near = (grams @ chosen.T).astype(np.float64)
+    chosen = presence([texts[order[i]] for i in
+                       np.unique(np.linspace(0, len(order) - 1, min(landmarks, len(order))).astype(int))])
+    near = np.concatenate([presence([texts[i] for i in order[start:start + BLOCK_TEXTS]]) @ chosen.T
+                           for start in range(0, len(order), BLOCK_TEXTS)]).astype(np.float64)
     among = (chosen @ chosen.T).astype(np.float64)
     left = near.T @ near + ridge * len(order) * among + 1e-6 * np.eye(len(chosen))
     return LanguageModel(names, (chosen.T @ np.linalg.solve(left, near.T @ wanted)).astype(np.float32))
