@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tideline.sinks.folding import fold_finished_hours
 from tideline.sinks.text import archive_lines, write_archive
 from tideline.sources.archive import split_messages
 from tideline.sources.topics import accept_repeated_names
+from tideline.streaming.replays import ReplayFilter
 
 ARRIVED = datetime(2024, 3, 4, 5, 0, 30, 1999, tzinfo=timezone.utc)
 ARRIVED_MILLIS = 1709528430001
@@ -93,3 +94,17 @@ def test_field_inventory(spark):
     assert got == {("a", "number"): (1, True), ("a", "string"): (1, True), ("b", "object"): (1, False), ("b", "null"): (1, False),
                    ("b.c", "number"): (1, True), ("b.c", "string"): (1, True), ("b.c", "object"): (1, True), ("b.c", "null"): (1, False),
                    ("b.c.d", "boolean"): (1, False), ("a.b", "number"): (1, False), ("é?", "number"): (1, False)}
+
+
+def test_replays_are_dropped_across_batches_and_when_a_batch_is_redone(spark, tmp_path):
+    hours = [0, 10, 24, 25, 49, 30, 80, 81]
+    rows = [("t", 0, i, ARRIVED + timedelta(hours=h), 0, None, json.dumps({"uuid": "a"}).encode()) for i, h in enumerate(hours)]
+    rows += [("t", 1, i, ARRIVED + timedelta(hours=i), 0, None, v) for i, v in enumerate([None, b"junk", b"junk", b'{"uuid": 5}', b'{"uuid": 5}'])]
+    recs = spark.createDataFrame(rows, TOPIC_RECORD)
+    replays, kept = ReplayFilter(f"{tmp_path}/kept"), []
+    for batch_id, offsets in [(0, (0, 1)), (1, (2, 3)), (1, (2, 3)), (2, (4, 5)), (3, (6, 7))]:
+        new = replays.new_messages(recs.where(F.col("offset").isin(*offsets)), batch_id).persist()
+        replays.remember(new, batch_id)
+        kept.append(sorted((r.partition, r.offset) for r in new.collect()))
+        new.unpersist()
+    assert kept == [[(0, 0), (1, 0), (1, 1)], [(0, 3), (1, 2), (1, 3)], [(0, 3), (1, 2), (1, 3)], [(1, 4)], [(0, 6)]]

@@ -21,16 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.joins import bounded_broadcast
 from ..functions.timecols import partition_hour_start_millis
 from ..schemas import WAREHOUSE_ROW
 from ..session import path_exists, touch_all
 from ..sinks.tables import add_partitions, by_partition, create_or_load, parallel_writes
 
 MINUTE_MILLIS = 60_000
+#: Rows of one hour that one task of a micro-batch writes.
+TASK_ROWS = 1_000_000
 HOURLY_LOAD_ROW = T.StructType(WAREHOUSE_ROW.fields + [T.StructField("batch", T.LongType())])
 PARTITION_COLUMNS = ["dt", "hr", "batch"]
 
 
+def split_by_hour(rows: DataFrame) -> DataFrame:
+    """Send each hour's rows to one task, or to several if the hour holds more than ``TASK_ROWS``."""
+    parts = (rows.groupBy("dt", "hr").agg(F.ceil(F.count(F.lit(1)) / TASK_ROWS).alias("_parts")).where("_parts > 1"))
+    part = F.pmod(F.xxhash64("uid", "uuid", "eventTime"), F.coalesce("_parts", F.lit(1)))
+    return (rows.join(bounded_broadcast(parts), ["dt", "hr"], "left").withColumn("_part", part)
+            .repartition("dt", "hr", "_part").select(*rows.columns))
+
+
 class HourlyCommitter:
     """Writes warehouse rows (uid, eventid, uuid, eventTime, proctime, dt, hr)
     into an ORC table partitioned by dt, hr and load batch, and publishes due hours."""
@@ -38,9 +49,9 @@ class HourlyCommitter:
     def __init__(self, spark: SparkSession, table: str, location: str, state_path: str,
                  delay_millis: int = MINUTE_MILLIS, in_stream: bool = True):
         """``in_stream``: batches come from a streaming query.  Adaptive
-        execution does not run on micro-batches, so rows are hashed by hour
-        (a hot hour is bounded by the micro-batch size); bounded loads use
-        the ``rebalance`` hint, which adaptive execution splits when skewed."""
+        execution does not run on micro-batches, so busy hours are counted and
+        split first; bounded loads use the ``rebalance`` hint, which adaptive
+        execution splits when skewed."""
         self.spark = spark
         self.in_stream = in_stream
         self.table = table
@@ -63,7 +74,7 @@ class HourlyCommitter:
         cached = rows.persist()
         try:
             tagged = cached.withColumn("batch", F.lit(int(batch_id)))
-            tagged = tagged.repartition("dt", "hr") if self.in_stream else by_partition(tagged, "dt", "hr")
+            tagged = split_by_hour(tagged) if self.in_stream else by_partition(tagged, "dt", "hr")
             with parallel_writes(self.spark):
                 (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(*PARTITION_COLUMNS).orc(self.location))
