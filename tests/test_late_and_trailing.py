@@ -5,7 +5,8 @@ import datetime as dt
 from tideline.operators.cells import json_fields
 from tideline.operators.parse import inspect
 from tideline.schemas import TOPIC_RECORD
-from tideline.sources.topics import distinct_records_stream, stream_records
+from tideline.sources.topics import accept_repeated_names, distinct_records_stream, stream_records
+from tideline.streaming.offsets import each_record_once
 from tideline.streaming.runner import run_available
 
 EVENT = '{"eventTime": 1709528400000, "eventid": "open", "uid": "u-1", "uuid": "a"}'
@@ -32,9 +33,30 @@ def test_records_hours_older_than_the_last_batch_are_kept(spark, tmp_path):
     assert found.select("partition", "offset").distinct().count() == 12
 
 
+def test_each_record_is_written_once_however_late_its_copies_land(spark, tmp_path):
+    at, written = dt.datetime(2024, 3, 4, 10), []
+    write = each_record_once(lambda batch, i: written.append((i, sorted((r.partition, r.offset) for r in batch.collect()))),
+                             f"{tmp_path}/offsets")
+    batches = {97: [(0, 0), (0, 1), (0, 32768), (0, 32769), (1, 1)], 98: [(0, 1), (0, 2), (1, 32768)], 99: [(0, 7), (0, 7)],
+               100: [(0, 0), (0, 7), (0, 8), (1, 2)], 101: [(0, 8), (0, 2), (0, 3), (1, 32768)], 102: []}
+    for i, places in batches.items():
+        records = _records(spark, [(*place, at, EVENT) for place in places])
+        write(records, i)
+        if i in (98, 99):  # redone after a failure
+            write(records, i)
+    assert written == [(97, batches[97]), *[(98, [(0, 2), (1, 32768)])] * 2, *[(99, [(0, 7)])] * 2,
+                       (100, [(0, 8), (1, 2)]), (101, [(0, 3)]), (102, [])]
+
+
+def test_a_repeated_name_is_one_field(spark):
+    accept_repeated_names(spark)
+    fields = json_fields(_records(spark, [(0, 0, dt.datetime(2024, 3, 4), '{"a":1,"a":2}')])).collect()
+    assert [(r.field, r.value) for r in fields] == [("a", "2")]
+
+
 def test_events_and_field_maps_agree_on_trailing_text(spark):
     # Made-up damaged messages.
-    bad = [EVENT + " junk", EVENT + '{"x":1}', EVENT + "]", EVENT + ",1", "{'a':1}", '{"a":NaN}', '{"a":1,"a":2}']
+    bad = [EVENT + " junk", EVENT + '{"x":1}', EVENT + "]", EVENT + ",1", "{'a':1}", '{"a":NaN}']
     rows = [(0, i, dt.datetime(2024, 3, 4), v) for i, v in enumerate([EVENT, f" {EVENT}\n", *bad])]
     records = _records(spark, rows)
     valid = {r["offset"] for r in inspect(records).where("_event.reason is null").collect()}

@@ -20,6 +20,7 @@ from ..sources import topics as S
 from ..sources.tables import scan, scan_table, stream_table
 from ..streaming.commit import HourlyCommitter, MINUTE_MILLIS
 from ..streaming.ingest import append_stream, ingest_events
+from ..streaming.offsets import each_record_once
 from ..streaming.runner import run_available
 from .common import load, new_run, table_path
 from .topic_jobs import EVENT_TOPIC, LEGACY_TOPIC, records
@@ -258,11 +259,12 @@ def partition_commit(spark: SparkSession, data_dir: str, delay_millis: int = MIN
     run = new_run(spark, "partition_commit")
     committer = HourlyCommitter(spark, unique_name("events_hourly"), f"{run}/table", f"{run}/commit_state",
                                 delay_millis)
-    stream = S.distinct_records_stream(S.of_topic(S.stream_records(spark, table_path(data_dir, "topic_records")),
-                                                  EVENT_TOPIC))
-    events = P.parse_events(stream)
-    rows = H.warehouse_rows(events)
-    run_available(rows.writeStream.foreachBatch(committer.commit_batch), f"{run}/checkpoint")
+    stream = S.of_topic(S.stream_records(spark, table_path(data_dir, "topic_records")), EVENT_TOPIC)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        committer.commit_batch(H.warehouse_rows(P.parse_events(batch)), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(each_record_once(commit, f"{run}/offsets")), f"{run}/checkpoint")
     committer.publish_due(flush=True)
     wm = committer.watermark()
     counts = scan_table(spark, committer.table).groupBy("dt", "hr").agg(F.count(F.lit(1)).alias("rows"))
