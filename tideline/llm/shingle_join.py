@@ -31,6 +31,8 @@ from tideline.llm.staging import stage
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
+#: Texts whose sets a task holds at a time.
+SLICE_TEXTS = 512
 #: Sets compared in one prefix tree.
 BLOCK_SETS = 256
 #: Bounds the broadcast that thins out texts before they are shuffled.
@@ -47,9 +49,15 @@ def spare(size):
     return size // 16
 
 
+def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        for start in range(0, len(rows), SLICE_TEXTS):
+            yield rows.iloc[start:start + SLICE_TEXTS]
+
+
 def set_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The first n-grams of each row's set, in the order of their hashes."""
-    for rows in batches:
+    for rows in slices(batches):
         sets = list(shingle_sets(rows["text"], SHINGLE_WORDS))
         yield pd.DataFrame({
             "set_key": [set_hash(s) for s in sets],
@@ -57,14 +65,14 @@ def set_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def set_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
+    for rows in slices(batches):
         sets = list(shingle_sets(rows["text"], SHINGLE_WORDS))
         yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "row_key": rows["row_key"],
                             "set_key": [set_hash(s) for s in sets], "n_shingles": [len(s) for s in sets]})
 
 
 def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
+    for rows in slices(batches):
         sets = list(shingle_sets(rows["text"], SHINGLE_WORDS))
         yield pd.DataFrame({"set_key": [set_hash(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
 
