@@ -18,9 +18,10 @@ WHOLE_TEXT = re.compile("[\x1c-\x1f]|<\\|")
 #: Words of printable ASCII and Latin-1 letters. No normalization other than lower case changes them.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 #: Words, and parts of words, kept between texts; later ones are encoded for each block of texts.
-KEPT = 300_000
+KEPT = 150_000
+KEPT_PARTS = 50_000
 #: Characters of text handled at a time, which bounds the word lists in memory.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=4)
@@ -113,7 +114,7 @@ class WordEncoder:
             if found is None:
                 letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
                 found = [t.id for t in self.model.tokenize(letters)]
-                if len(self.part_ids) < KEPT:
+                if len(self.part_ids) < KEPT_PARTS:
                     self.part_ids[part] = found
             ids += found
         return ids
