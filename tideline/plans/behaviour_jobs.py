@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import behaviour as B
 from ..operators import parse as P
-from ..operators.dedupe import dedupe_replays, drop_replays
+from ..operators.dedupe import drop_replays
 from ..operators.properties import with_campaign
 from .common import new_run
 from .table_jobs import event_table
 from .topic_jobs import EVENT_TOPIC, records
 
 
+def events_once(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Events of the topic with their campaigns, re-sent ones left out.
+
+    Messages are parsed once, into a table from which the replays are found.
+    """
+    run = new_run(spark, job)
+    with_campaign(records(spark, data_dir), EVENT_TOPIC).write.parquet(f"{run}/arrived")
+    drop_replays(spark.read.parquet(f"{run}/arrived")).write.parquet(f"{run}/events")
+    return spark.read.parquet(f"{run}/events")
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of every user, re-sent events left out."""
-    return B.user_sessions(dedupe_replays(records(spark, data_dir), EVENT_TOPIC))
+    """Sessions of every user."""
+    return B.user_sessions(events_once(spark, data_dir, "user_sessions"))
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign that led to each payment.  Messages are parsed once, into a table."""
-    run = new_run(spark, "campaign_attribution")
-    drop_replays(with_campaign(records(spark, data_dir), EVENT_TOPIC)).write.parquet(f"{run}/events")
-    return B.attribute_payments(spark.read.parquet(f"{run}/events"))
+    """The campaign that led to each payment."""
+    return B.attribute_payments(events_once(spark, data_dir, "campaign_attribution"))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
