@@ -49,6 +49,16 @@ def test_batch_of_a_record(spark):
     assert got == {(0, 5000): 0, (0, 5009): 0, (0, 5010): 3, (0, 13999): 3, (0, 14000): None, (1, 7): None}
 
 
+def test_batches_of_records_far_apart(spark):
+    far = 1 << 50
+    rows = spark.createDataFrame([("t", 0, o) for o in (3, far + 9000, far + 9001, far + 20000, 2 * far)],
+                                 "topic string, partition int, offset long")
+    batches = spark.createDataFrame([(0, "t", 0, 4), (1, "t", 0, far + 9001), (2, "t", 0, 2 * far)],
+                                    "batch_id long, topic string, partition int, end_offset long")
+    got = {r.offset: r.batch_id for r in with_batches(rows, batches, rows).collect()}
+    assert got == {3: 0, far + 9000: 1, far + 9001: 2, far + 20000: 2, 2 * far: None}
+
+
 def test_one_batch_keeps_what_the_bulk_job_keeps(spark, data_root, tmp_path):
     source = os.path.join(data_root, "odd")
     spark.read.parquet(f"{source}/topic_records.parquet").write.parquet(f"{tmp_path}/topic_records.parquet")
