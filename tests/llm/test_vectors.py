@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tideline.llm import graph_search
 from tideline.llm.graph_search import nearest_vectors
 from tideline.llm.topk_search import highest_products
 
@@ -47,6 +48,24 @@ def test_neighbours_have_high_recall(table, vectors):
     assert len(found) == 700 and hits >= 0.95 * len(found)
 
 
+def test_search_opens_few_points_and_finds_separate_clusters(monkeypatch):
+    random = np.random.default_rng(3)
+    values = np.repeat(random.normal(size=(200, 16)), 30, axis=0) + random.normal(size=(6000, 16)) * 0.001
+    compared = []
+    measure = graph_search.distances
+    monkeypatch.setattr(graph_search, "distances", lambda a, b: compared.append(b.shape[0] * b.shape[1]) or measure(a, b))
+    ids = np.arange(6000)
+    index = {name: column[0] for name, column in graph_search.index_shard(ids, values).items()}
+    assert sum(compared) < 200 * 6000  # a greedy search for each point compares thousands
+    row = index | {"ids": ids.astype("<i8").tobytes(), "vectors": values.astype("<f8").tobytes()}
+    query_ids, found, _ = graph_search.search_shard(row, ids[::100], values[::100], 10)
+    hits = 0
+    for q in ids[::100]:
+        away = np.square(values - values[q]).sum(axis=1)
+        hits += len(set(found[query_ids == q]) & set(np.argsort(away)[1:11]))
+    assert hits >= 0.95 * 600
+
+
 def test_no_vectors(table):
     assert highest_products(table.limit(0), F.lit(True)).count() == 0
     assert nearest_vectors(table.where("vec_id = 1000"), F.lit(True)).count() == 0

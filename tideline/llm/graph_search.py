@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by beam search in a pruned graph for each shard.
 
-Every point proposes neighbours by a greedy search for itself.  Pruning keeps the nearest
-and drops what lies much nearer to a kept one than to the point, so edges lead in different
-directions and few steps reach any place.
+The nearest points of a shard propose themselves as a point's neighbours, found for many
+points at once with matrix products.  Pruning keeps the nearest and drops what lies much
+nearer to a kept one than to the point, so edges lead in different directions and few steps
+reach any place.
 """
 
 from __future__ import annotations
@@ -14,33 +15,45 @@ from pyspark.sql import functions as F
 from tideline.llm.staging import stage
 from tideline.llm.vector_shards import pack, search_shards, unpack, usable_vectors
 
-SHARD_ROWS = 4096
+#: Rows of a shard.  Every query searches every shard, so large ones save searches.
+SHARD_ROWS = 16384
 #: Edges of a point, and how much nearer to a kept neighbour a candidate may lie.
 DEGREE, RELAXED = 32, 1.2
-#: Points kept in view while building and while searching.
-BUILD_BEAM, SEARCH_BEAM = 64, 128
-#: Points inserted, or searched for, at a time.
+#: Nearest points that are candidates for a point's edges, and points kept in view while searching.
+CANDIDATES, SEARCH_BEAM = 64, 80
+#: The first points of a graph, in random order, are where searches begin.
+ENTRIES = 2048
+#: Points linked, or searched for, at a time.
 BATCH = 256
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances of each row of ``points`` to its own list of ``others``."""
-    return np.square(others - points[:, None, :]).sum(axis=2)
+    apart = others - points[:, None, :]
+    return np.einsum("ijk,ijk->ij", apart, apart)
+
+
+def nearest_of(wanted: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    """About the ``k`` nearest of all ``points`` for each row of ``wanted``, in no order."""
+    away = np.square(points).sum(axis=1) - 2 * wanted @ points.T
+    return np.argpartition(away, k - 1, axis=1)[:, :k] if k < len(points) else np.tile(np.arange(len(points)), (len(wanted), 1))
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, wanted: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest points found for each row of ``wanted``, and their squared distances.
 
-    Starts at point 0.  Each step opens the nearest unopened point in view, for all rows at
-    once, until everything in view is open.  Missing entries are -1 at infinite distance.
+    Starts at the nearest entry points.  Each step opens the nearest unopened point in view, for
+    all rows at once, until everything in view is open.  Missing entries are -1 at infinite distance.
     """
     n = len(wanted)
     seen = np.zeros((n, len(points) + 1), dtype=bool)
-    seen[:, [0, -1]] = True
     near = np.full((n, beam), -1)
     far = np.full((n, beam), np.inf, dtype=points.dtype)
     opened = np.zeros((n, beam), dtype=bool)
-    near[:, 0], far[:, 0] = 0, np.square(wanted - points[0]).sum(axis=1)
+    first = nearest_of(wanted, points[:ENTRIES], min(8, beam))
+    near[:, :first.shape[1]], far[:, :first.shape[1]] = first, distances(wanted, points[first])
+    seen[np.arange(n)[:, None], first] = True
+    seen[:, -1] = True
     while True:
         cost = np.where(opened, np.inf, far)
         pick = cost.argmin(axis=1)
@@ -61,11 +74,11 @@ def beam_search(points: np.ndarray, graph: np.ndarray, wanted: np.ndarray, beam:
 
 
 def pruned(points: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """At most DEGREE diverse neighbours for each point in ``of``, from its row of candidates."""
-    away = np.where((candidates < 0) | (candidates == of[:, None]), np.inf,
-                    distances(points[of], points[candidates]))
-    order = np.argsort(away, axis=1, kind="stable")
-    candidates, away = np.take_along_axis(candidates, order, 1), np.take_along_axis(away, order, 1)
+    """At most DEGREE diverse neighbours for each point in ``of``, from its row of distinct candidates (-1: none)."""
+    lists = points[candidates]
+    away = np.where((candidates < 0) | (candidates == of[:, None]), np.inf, distances(points[of], lists))
+    size = np.square(lists).sum(axis=2)
+    between = size[:, :, None] + size[:, None, :] - 2 * lists @ lists.transpose(0, 2, 1)
     kept = np.full((len(of), DEGREE), -1)
     rows = np.arange(len(of))
     for i in range(DEGREE):
@@ -73,46 +86,39 @@ def pruned(points: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.nda
         live = np.isfinite(away[rows, pick])
         if not live.any():
             break
-        chosen = candidates[rows, pick]
-        kept[live, i] = chosen[live]
-        between = distances(points[chosen], points[candidates])
-        away[RELAXED ** 2 * between <= away] = np.inf
+        kept[live, i] = candidates[rows, pick][live]
+        away[RELAXED ** 2 * between[rows, pick] <= away] = np.inf
         away[rows, pick] = np.inf
     return kept
 
 
-def build_graph(points: np.ndarray, seed: int = 7) -> np.ndarray:
+def build_graph(points: np.ndarray) -> np.ndarray:
     """A row of neighbours for each point, -1 where there are fewer than DEGREE."""
     n = len(points)
-    random = np.random.default_rng(seed)
     graph = np.full((n, DEGREE), -1)
-    half = min(DEGREE // 2, n - 1)
-    if half > 0:
-        graph[:, :half] = (np.arange(n)[:, None] + random.integers(1, n, (n, half))) % n
-    order = random.permutation(n)
     for start in range(0, n, BATCH):
-        batch = order[start:start + BATCH]
-        near, _ = beam_search(points, graph, points[batch], BUILD_BEAM)
-        graph[batch] = pruned(points, batch, np.hstack([near, graph[batch]]))
-        # The chosen neighbours propose the way back.
-        to = graph[batch].ravel()
-        back = np.repeat(batch, DEGREE)[to >= 0]
-        to = to[to >= 0]
-        by = np.argsort(to, kind="stable")
-        targets, first, counts = np.unique(to[by], return_index=True, return_counts=True)
-        wide = np.full((len(targets), counts.max(initial=0)), -1)
-        wide[np.repeat(np.arange(len(targets)), counts), np.arange(len(to)) - np.repeat(first, counts)] = back[by]
-        for i in range(0, len(targets), BATCH):
-            some = targets[i:i + BATCH]
-            graph[some] = pruned(points, some, np.hstack([graph[some], wide[i:i + BATCH]]))
+        batch = np.arange(start, min(n, start + BATCH))
+        graph[batch] = pruned(points, batch, nearest_of(points[batch], points, CANDIDATES))
+    # Chosen neighbours propose the way back; a point that many chose hears the first of them, the nearest.
+    place, source = np.nonzero(graph.T >= 0)
+    target = graph[source, place]
+    one_way = ~(graph[target] == source[:, None]).any(axis=1)
+    place, source, target = place[one_way], source[one_way], target[one_way]
+    by = np.lexsort((place, target))
+    source, target = source[by], target[by]
+    turn = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.full((n, DEGREE), -1)
+    back[target[turn < DEGREE], turn[turn < DEGREE]] = source[turn < DEGREE]
+    for start in range(0, n, BATCH):
+        batch = np.arange(start, min(n, start + BATCH))
+        graph[batch] = pruned(points, batch, np.hstack([graph[batch], back[batch]]))
     return graph
 
 
 def index_shard(ids: np.ndarray, vectors: np.ndarray) -> dict:
-    """The graph over a shard's distinct vectors, and which of them each row holds."""
+    """The graph over a shard's distinct vectors, in random order, and which of them each row holds."""
     distinct, member = np.unique(vectors, axis=0, return_inverse=True)
-    centre = np.square(distinct - distinct.mean(axis=0)).sum(axis=1).argmin()
-    order = np.r_[centre, np.delete(np.arange(len(distinct)), centre)]
+    order = np.random.default_rng(7).permutation(len(distinct))
     place = np.argsort(order)
     return {"member": [place[member.ravel()].astype("<i4").tobytes()],
             "graph": [build_graph(distinct[order].astype(np.float32)).astype("<i4").tobytes()]}
