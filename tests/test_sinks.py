@@ -153,3 +153,15 @@ def test_create_or_load_twice_doubles_rows(spark):
     for _ in range(2):
         TB.append(df, TB.create_or_load(spark, name, EVENT_ROW, "orc", location=loc))
     assert spark.table(name).count() == 4
+
+
+def test_equal_messages_over_several_lines_are_found_in_each_file(spark, tmp_path):
+    # Messages made up for the test; the last one is broken on purpose.
+    lines = spark.createDataFrame([("20240304", b'{\n"a": 1}'), ("20240304", b"one"), ("20240304", b'{"a":\nno')],
+                                  "day string, line binary")
+    for _ in range(2):
+        TX.write_archive(lines, f"{tmp_path}/archive", spread=1)
+    found = TX.lines_with_files(spark, f"{tmp_path}/archive", lines.unionByName(lines)).collect()
+    files = {bytes(value): {r.file for r in found if r.line == value} for value in {r.line for r in found}}
+    assert len(found) == 6
+    assert {value: len(names) for value, names in files.items()} == {b'{\n"a": 1}': 2, b"one": 2, b'{"a":\nno': 1}
