@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators.inventory import field_inventory
 from tideline.operators.parse import parse_events
-from tideline.plans.recovery_jobs import load_repaired, quarantine_replay, restore_event_table
+from tideline.plans.recovery_jobs import load_repaired, partition_commit_restart, quarantine_replay, restore_event_table
 from tideline.schemas import TOPIC_RECORD
 from tideline.sinks.folding import fold_finished_hours
 from tideline.sinks.text import archive_lines, write_archive
@@ -88,6 +88,16 @@ def test_folding_keeps_rows_and_leaves_open_hours(spark, tmp_path):
     assert fold_finished_hours(spark, "folded_hours", name, delay_millis=20 * hour) == name
 
 
+def test_restart_of_a_topic_with_wide_gaps_between_offsets(spark, tmp_path):
+    far = 1 << 50
+    recs = records(spark, [json.dumps(GOOD)] * 3).withColumn("offset", F.col("offset") * far)
+    recs.write.parquet(f"{tmp_path}/topic_records.parquet")
+    spark.createDataFrame([(0, "track-events", 0, far + 1, ARRIVED), (1, "track-events", 0, 2 * far + 1, None)],
+                          "batch_id long, topic string, partition int, end_offset long, committed_at timestamp").write.parquet(
+        f"{tmp_path}/stream_batches.parquet")
+    assert [tuple(r) for r in partition_commit_restart(spark, str(tmp_path)).collect()] == [("1970-01-01", "00", 2, None, 1)]
+
+
 def test_field_inventory(spark):
     values = ['{"a": 1, "b": {"c": [1, "x", [null, {"d": true}]], "e": []}}', '{"a": "s", "a.b": 1.5, "b": null}', "[]", '{"é\\ud800": 12e400}']
     got = {(r.path, r.type): (r.records, r.conflict) for r in field_inventory(records(spark, values)).collect()}
