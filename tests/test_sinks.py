@@ -1,10 +1,12 @@
 """Sinks: archive days and file caps, bulk files, cells, exports, table creation."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tideline.operators import cells as C
 from tideline.operators import encode as E
@@ -14,6 +16,7 @@ from tideline.sinks import tables as TB
 from tideline.sinks import text as TX
 from tideline.sinks.export import export_delimited, read_delimited
 from tideline.session import unique_name
+from tideline.streaming.fanout import cell_sink
 
 UTC = dt.timezone.utc
 
@@ -81,6 +84,16 @@ def test_cell_keys_and_time_key_merge(spark):
     assert merged == {"a": "3", "b": "2"}
 
 
+def test_cells_of_a_record_lie_in_one_sorted_file(spark, tmp_path):
+    message = json.dumps({f"f{i:03}": i for i in range(200)}).encode()
+    recs = _records(spark, [(0, o, dt.datetime(2024, 1, 2, tzinfo=UTC), message) for o in range(3)])
+    cell_sink(f"{tmp_path}/cells")(recs, 0)
+    rows = spark.read.parquet(f"{tmp_path}/cells").select("row_key", "qualifier", F.col("_metadata.file_path").alias("file"))
+    cells = sorted(((r["file"], bytes(r["row_key"]), r["qualifier"]) for r in rows.collect()), key=lambda c: c[0])
+    assert len(cells) == 600 and len({c[:2] for c in cells}) == 3
+    assert cells == sorted(cells)
+
+
 def test_delimited_export_round_trip(spark):
     out = tempfile.mkdtemp(prefix="export-") + "/e"
     ts = dt.datetime(2024, 3, 1, 1, 2, 3, 456000)
