@@ -12,9 +12,9 @@ from tideline.operators.parse import parse_events
 from tideline.plans.recovery_jobs import load_repaired, partition_commit_restart, quarantine_replay, restore_event_table
 from tideline.schemas import TOPIC_RECORD
 from tideline.sinks.folding import fold_finished_hours
-from tideline.sinks.text import archive_lines, write_archive
-from tideline.sources.archive import split_messages
-from tideline.sources.topics import accept_repeated_names
+from tideline.sinks.text import archive_lines, write_archive, write_compressed_archive
+from tideline.sources.archive import read_archived_messages, split_messages
+from tideline.sources.topics import accept_repeated_names, records_by_arrival
 from tideline.streaming.replays import ReplayFilter
 
 ARRIVED = datetime(2024, 3, 4, 5, 0, 30, 1999, tzinfo=timezone.utc)
@@ -118,3 +118,19 @@ def test_replays_are_dropped_across_batches_and_when_a_batch_is_redone(spark, tm
         kept.append(sorted((r.partition, r.offset) for r in new.collect()))
         new.unpersist()
     assert kept == [[(0, 0), (1, 0), (1, 1)], [(0, 3), (1, 2), (1, 3)], [(0, 3), (1, 2), (1, 3)], [(1, 4)], [(0, 6)]]
+
+
+def test_one_shuffle_deals_out_distinct_records_for_every_store(spark):
+    recs = records(spark, [json.dumps(GOOD), "junk", None])
+    dealt = records_by_arrival(recs.union(recs))
+    assert sorted(r.offset for r in dealt.collect()) == [0, 1, 2]
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "hashpartitioning" not in plan
+
+
+def test_messages_over_several_lines_are_read_from_a_compressed_archive(spark, tmp_path):
+    values = [json.dumps(GOOD, indent=1), "junk", json.dumps(GOOD)]
+    write_compressed_archive(archive_lines(records(spark, values)), f"{tmp_path}/archive")
+    found = read_archived_messages(spark, f"{tmp_path}/archive").collect()
+    assert sorted(bytes(r.value).decode() for r in found) == sorted(values)
+    assert not list(tmp_path.glob("archive/*/*.txt"))

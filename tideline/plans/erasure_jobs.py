@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +13,9 @@ from ..functions import messages as M
 from ..operators.cells import cells
 from ..operators.encode import message_requests
 from ..session import hadoop_fs
-from ..sinks.cellstore import read_cells, write_cells
+from ..sinks.cellstore import read_cells, write_dealt_cells
 from ..sinks.search import read_bulk, write_bulk
-from ..sinks.text import archive_lines, write_archive
+from ..sinks.text import archive_lines, write_compressed_archive
 from ..sources import topics as S
 from ..sources.archive import read_archived_messages
 from .common import new_run
@@ -40,12 +40,19 @@ def with_message_user(rows: DataFrame, message: str) -> DataFrame:
 
 
 def with_cell_user(rows: DataFrame) -> DataFrame:
-    """The user of a row of cells is the text in its user cell."""
+    """The user of a row of cells is the text in its user cell.  Rows are dealt out by ranges of their keys."""
+    rows = rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_key")
     row = Window.partitionBy("row_key")
     named = [F.max(F.when(F.col("qualifier") == name, F.col("value"))).over(row) for name in USER_FIELDS]
     return rows.withColumn("user", F.coalesce(*named))
 
 
+def users_of_rows(rows: DataFrame) -> DataFrame:
+    """One row per row of cells, with its user."""
+    named = [F.max(F.when(F.col("qualifier") == name, F.col("value"))) for name in USER_FIELDS]
+    return rows.groupBy("row_key").agg(F.coalesce(*named).alias("user"))
+
+
 class Store(NamedTuple):
     """How a store keeps rows in a folder, and gives them back with their ``user``."""
     write: Callable[[DataFrame, str], None]
@@ -55,10 +62,10 @@ class Store(NamedTuple):
 STORES = {
     "table": Store(lambda rows, path: rows.write.orc(path),
                    lambda spark, path: spark.read.orc(path).withColumn("user", F.col("uid"))),
-    "search": Store(write_bulk, lambda spark, path: with_message_user(read_bulk(spark, path), "document")),
-    "archive": Store(write_archive, lambda spark, path: with_message_user(
+    "search": Store(partial(write_bulk, compression="gzip"), lambda spark, path: with_message_user(read_bulk(spark, path), "document")),
+    "archive": Store(write_compressed_archive, lambda spark, path: with_message_user(
         read_archived_messages(spark, path), "value").withColumnRenamed("value", "line")),
-    "cells": Store(write_cells, lambda spark, path: with_cell_user(read_cells(spark, path))),
+    "cells": Store(write_dealt_cells, lambda spark, path: with_cell_user(read_cells(spark, path))),
 }
 
 
@@ -68,24 +75,28 @@ def erase_users(spark: SparkSession, data_dir: str, users: tuple[str, ...] = ("u
     A store is rewritten without the users' rows, and its former folder, which this run made, is
     removed, so no file with erased data stays behind.  An archived message goes with all its lines.
     Each erasure reads every store once, so requests are best collected.
+
+    Messages are shuffled once, for all stores.  Text is kept compressed, as every store is written twice.
     """
     run = new_run(spark, "erase_users")
-    messages = S.distinct_records(S.of_topic(records(spark, data_dir), EVENT_TOPIC))
+    topic = S.of_topic(records(spark, data_dir), EVENT_TOPIC).select(*S.RECORD_KEY, "timestamp", "value")
+    messages = S.records_by_arrival(topic).persist()
     delivered = {
         "table": event_table(spark, data_dir),
         "search": message_requests(messages).where("_is_object").select("index", "id", "document"),
         "archive": archive_lines(messages).select("day", "line"),
         "cells": cells(messages),
     }
+    for name, store in STORES.items():
+        store.write(delivered[name], f"{run}/{name}")
+    messages.unpersist()
     left = []
     for name, store in STORES.items():
         before, after = f"{run}/{name}", f"{run}/{name}_erased"
-        store.write(delivered[name], before)
         others = F.col("user").isNull() | ~F.col("user").isin(*users)
         store.write(store.read(spark, before).where(others).drop("user"), after)
         files, folder = hadoop_fs(spark, before)
         files.delete(folder, True)
-        held = store.read(spark, after)
-        left.append((held.dropDuplicates(["row_key"]) if name == "cells" else held)
-                    .groupBy(F.lit(name).alias("store"), F.col("user").alias("uid")).agg(F.count(F.lit(1)).alias("records")))
+        held = users_of_rows(read_cells(spark, after)) if name == "cells" else store.read(spark, after)
+        left.append(held.groupBy(F.lit(name).alias("store"), F.col("user").alias("uid")).agg(F.count(F.lit(1)).alias("records")))
     return reduce(DataFrame.unionByName, left)
