@@ -12,9 +12,11 @@ from tideline.operators.parse import parse_events
 from tideline.plans.recovery_jobs import load_repaired, partition_commit_restart, quarantine_replay, restore_event_table
 from tideline.schemas import TOPIC_RECORD
 from tideline.sinks.folding import fold_finished_hours
+from tideline.sinks.search import read_bulk
 from tideline.sinks.text import archive_lines, write_archive, write_compressed_archive
 from tideline.sources.archive import read_archived_messages, split_messages
 from tideline.sources.topics import accept_repeated_names, records_by_arrival
+from tideline.streaming.fanout import archive_sink, search_sink
 from tideline.streaming.replays import ReplayFilter
 
 ARRIVED = datetime(2024, 3, 4, 5, 0, 30, 1999, tzinfo=timezone.utc)
@@ -134,3 +136,12 @@ def test_messages_over_several_lines_are_read_from_a_compressed_archive(spark, t
     found = read_archived_messages(spark, f"{tmp_path}/archive").collect()
     assert sorted(bytes(r.value).decode() for r in found) == sorted(values)
     assert not list(tmp_path.glob("archive/*/*.txt"))
+
+
+def test_compressed_sinks_of_a_stream_hold_whole_messages(spark, tmp_path):
+    values = [json.dumps(GOOD, indent=1), json.dumps(GOOD)]
+    search_sink(f"{tmp_path}/search", compression="gzip")(records(spark, values), 0)
+    archive_sink(f"{tmp_path}/archive", compression="gzip")(records(spark, values), 0)
+    assert [json.loads(r.document) for r in read_bulk(spark, f"{tmp_path}/search").collect()] == [GOOD, GOOD]
+    assert sorted(bytes(r.value).decode() for r in read_archived_messages(spark, f"{tmp_path}/archive").collect()) == sorted(values)
+    assert not list(tmp_path.rglob("*.txt"))
