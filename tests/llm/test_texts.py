@@ -20,7 +20,7 @@ from tideline.llm.sequence_files import index_sequences, read_sequences, unframe
 from tideline.llm.shingle_join import near_duplicates
 from tideline.llm.source_mix import mix_sources, taken_texts, word_count
 from tideline.llm.token_counts import count_tokens
-from tideline.llm.tokenizing import load_tokenizer
+from tideline.llm.tokenizing import WordValues, load_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 ODD_TEXTS = ["", None, " \n\t", "a", "Ünder the MIT-License, café's 10,5 €!", "x<|endoftext|>y <|ENDOFTEXT|>",
@@ -236,3 +236,9 @@ def test_pages_without_their_surroundings(spark):
     assert found[2] == ("Some longer prose here. And <more>.", 35)
     assert found[3] == found[4] == ("", 0) and found[5][0].startswith("cut")
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_word_values_are_made_once():
+    made = []
+    values = WordValues({"known": 1}, lambda word: made.append(word) or len(word))
+    assert [values[w] for w in ["new", "known", "new"]] == [3, 1, 3] and made == ["new"]

@@ -7,7 +7,6 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import regex
 from tokenizers import Tokenizer
@@ -74,6 +73,18 @@ def one_token_words(path: str) -> list[str]:
     return [w for w, e in zip(words, found) if len(e.ids) == 1]
 
 
+class WordValues(dict):
+    """Values of words; a word that is not there yet gets the value that ``make`` gives."""
+
+    def __init__(self, known: dict, make: Callable[[str], object]):
+        super().__init__(known)
+        self.make = make
+
+    def __missing__(self, word: str) -> object:
+        value = self[word] = self.make(word)
+        return value
+
+
 class WordEncoder:
     """Maps texts to sequences of values, each made from the token ids of one word.
 
@@ -87,22 +98,21 @@ class WordEncoder:
         pattern = word_pattern(self.tokenizer)
         self.parts = regex.compile(pattern) if pattern else None
         self.value = value
-        self.values = dict(known or {})
+        self.values = WordValues(known or {}, lambda word: self.value(self.word_ids(word)))
         self.part_ids: dict[str, list[int]] = {}
 
     def __call__(self, texts: Iterable[str]) -> Iterator[list]:
         """For each text, the values of its words (or one value for the whole text)."""
         for block in blocks(texts):
-            split = [t.split() if self.parts and not WHOLE_TEXT.search(t) else None for t in block]
-            new = {w for w in set(chain.from_iterable(w for w in split if w)) if w not in self.values}
-            for word in new:
-                self.values[word] = self.value(self.word_ids(word))
-            for text, words in zip(block, split):
-                yield ([self.value(encode(self.tokenizer, text))] if words is None
-                       else list(map(self.values.__getitem__, words)))
+            before = len(self.values)
+            for text in block:
+                if self.parts and not WHOLE_TEXT.search(text):
+                    yield list(map(self.values.__getitem__, text.split()))
+                else:
+                    yield [self.value(encode(self.tokenizer, text))]
             if len(self.values) > KEPT:
-                for word in new:
-                    del self.values[word]
+                while len(self.values) > before:
+                    self.values.popitem()
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of a word: those of its parts, each merged once."""
