@@ -20,7 +20,7 @@ from tideline.llm.sequence_files import index_sequences, read_sequences, unframe
 from tideline.llm.shingle_join import near_duplicates
 from tideline.llm.source_mix import mix_sources, taken_texts, word_count
 from tideline.llm.token_counts import count_tokens
-from tideline.llm.tokenizing import WordValues, load_tokenizer
+from tideline.llm.tokenizing import TokenCounter, WordValues, load_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 ODD_TEXTS = ["", None, " \n\t", "a", "Ünder the MIT-License, café's 10,5 €!", "x<|endoftext|>y <|ENDOFTEXT|>",
@@ -242,3 +242,10 @@ def test_word_values_are_made_once():
     made = []
     values = WordValues({"known": 1}, lambda word: made.append(word) or len(word))
     assert [values[w] for w in ["new", "known", "new"]] == [3, 1, 3] and made == ["new"]
+
+
+def test_rare_words_are_counted_without_being_kept(tokenizer_path):
+    counter, tokenizer = TokenCounter(tokenizer_path, ["the"], most=3, most_parts=2), load_tokenizer(tokenizer_path)
+    for text in [*filter(None, ODD_TEXTS), "the Thorwsh, don't café's “quoted” thorwsh&&& 12,5 the"] * 2:
+        assert counter(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert len(counter.words) == 3 and len(counter.part_counts) == 2

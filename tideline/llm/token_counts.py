@@ -8,21 +8,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.tokenizing import counting_encoder, one_token_words
+from tideline.llm.tokenizing import one_token_words, token_counter
 
 
 def token_count(text: Column, tokenizer_path: str, known: tuple[str, ...]) -> Column:
     """The number of tokens of a text, null counting as empty.
 
     Words in ``known`` (see ``one_token_words``) count as one token each; only the
-    other words go through the tokenizer's merges, once per distinct word.
+    parts of other words go through the tokenizer's merges.
     """
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = counting_encoder(tokenizer_path, known)
+        counter = token_counter(tokenizer_path, known)
         for texts in batches:
-            yield pd.Series([sum(counts) for counts in encoder(texts)], dtype="int64")
+            yield pd.Series([counter(text) for text in texts], dtype="int64")
 
     return count(F.coalesce(text, F.lit("")))
 

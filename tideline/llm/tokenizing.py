@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import not_
 
 import regex
 from tokenizers import Tokenizer
@@ -16,9 +19,13 @@ from tokenizers import Tokenizer
 WHOLE_TEXT = re.compile("[\x1c-\x1f]|<\\|")
 #: Words of printable ASCII and Latin-1 letters. No normalization other than lower case changes them.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+#: Such words, joined by spaces.
+PLAIN_WORDS = re.compile("[ -~À-ÖØ-öø-ÿ]*")
 #: Words, and parts of words, kept between texts; later ones are encoded for each block of texts.
 KEPT = 150_000
 KEPT_PARTS = 50_000
+#: Parts whose number of tokens is kept. A number takes less memory than a list of ids.
+COUNTED_PARTS = 150_000
 #: Characters of text handled at a time, which bounds the word lists in memory.
 BLOCK_CHARS = 1_000_000
 
@@ -58,6 +65,11 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def byte_level(part: str, letters: dict[int, str]) -> str:
+    """A part in the letters of a byte-level vocabulary."""
+    return part.encode().decode("latin-1").translate(letters)
+
+
 def one_token_words(path: str) -> list[str]:
     """Vocabulary strings that encode, alone, as exactly one token.
 
@@ -74,14 +86,20 @@ def one_token_words(path: str) -> list[str]:
 
 
 class WordValues(dict):
-    """Values of words; a word that is not there yet gets the value that ``make`` gives."""
+    """Values of words; a word that is not there yet gets the value that ``make`` gives.
+
+    Beyond ``most`` words, values are made but not kept.
+    """
 
-    def __init__(self, known: dict, make: Callable[[str], object]):
+    def __init__(self, known: dict, make: Callable[[str], object], most: float = math.inf):
         super().__init__(known)
         self.make = make
+        self.most = most
 
     def __missing__(self, word: str) -> object:
-        value = self[word] = self.make(word)
+        value = self.make(word)
+        if len(self) < self.most:
+            self[word] = value
         return value
 
 
@@ -122,18 +140,55 @@ class WordEncoder:
         for part in self.parts.findall(word.lower()):
             found = self.part_ids.get(part)
             if found is None:
-                letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-                found = [t.id for t in self.model.tokenize(letters)]
+                found = [t.id for t in self.model.tokenize(part if part.isascii() else byte_level(part, self.letters))]
                 if len(self.part_ids) < KEPT_PARTS:
                     self.part_ids[part] = found
             ids += found
         return ids
 
 
+class TokenCounter:
+    """Counts the tokens of texts.
+
+    The first ``most`` words have their counts kept.  All other words of a text are split
+    into parts together, so a rare word costs little more than the lookup of its parts.
+    """
+
+    def __init__(self, path: str, known: Iterable[str] = (), most: int = KEPT, most_parts: int = COUNTED_PARTS):
+        self.tokenizer = load_tokenizer(path)
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        pattern = word_pattern(self.tokenizer)
+        self.parts = regex.compile(pattern) if pattern else None
+        self.words = WordValues(dict.fromkeys(known, 1), self.count_words, most)
+        self.part_counts = WordValues({}, self.count_part, most_parts)
+
+    def __call__(self, text: str) -> int:
+        if not self.parts or WHOLE_TEXT.search(text):
+            return len(encode(self.tokenizer, text))
+        words, kept = text.split(), self.words
+        if len(kept) < kept.most:
+            return sum(map(kept.__getitem__, words))
+        counts = list(map(kept.get, words, repeat(0)))
+        return sum(counts) + self.count_words(" ".join(compress(words, map(not_, counts))))
+
+    def count_words(self, words: str) -> int:
+        """The number of tokens of words that are joined by spaces."""
+        count = 0
+        if not PLAIN_WORDS.fullmatch(words):
+            apart = words.split(" ")
+            count = len(encode(self.tokenizer, " ".join([w for w in apart if not PLAIN_WORD.fullmatch(w)])))
+            words = " ".join([w for w in apart if PLAIN_WORD.fullmatch(w)])
+        return count + sum(map(self.part_counts.__getitem__, self.parts.findall(words.lower())))
+
+    def count_part(self, part: str) -> int:
+        return len(self.model.tokenize(part if part.isascii() else byte_level(part, self.letters)))
+
+
 @lru_cache(maxsize=2)
-def counting_encoder(path: str, known: tuple[str, ...] = ()) -> WordEncoder:
-    """An encoder to numbers of tokens. A Python worker keeps it, with its words, between tasks."""
-    return WordEncoder(path, len, dict.fromkeys(known, 1))
+def token_counter(path: str, known: tuple[str, ...] = ()) -> TokenCounter:
+    """A counter that a Python worker keeps, with its words, between tasks."""
+    return TokenCounter(path, known)
 
 
 @lru_cache(maxsize=2)
